@@ -41,8 +41,8 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def _ordered(distinct: DataFrame, chunk_rows: int) -> KeyedSequence:
-    return KeyedSequence(distinct, VEHICLE_KEY, list(EVENT_ORDER), chunk_rows=chunk_rows)
+def _ordered(distinct: DataFrame, chunk_rows: int, source: DataFrame) -> KeyedSequence:
+    return KeyedSequence(distinct, VEHICLE_KEY, list(EVENT_ORDER), chunk_rows=chunk_rows, source=source)
 
 
 def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
@@ -52,7 +52,7 @@ def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     Columns: vid, xway, dir, pos, seg (first report's), start_time, end_time,
     reports (repeats counted), alerts (= reports - run_length + 1).
     """
-    seq = _ordered(distinct_reports(reports), chunk_rows).with_previous(["pos"], 1)
+    seq = _ordered(distinct_reports(reports), chunk_rows, clean_reports(reports)).with_previous(["pos"], 1)
     starts = (F.col("prev1").isNull() | (F.col("prev1.pos") != F.col("pos"))).cast("int")
     cells = seq.with_running(starts, "_run").result()
     first = F.min(F.struct(*[F.col(c) for c in EVENT_ORDER]))
@@ -91,7 +91,8 @@ def accident_counts(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
         "_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("copies"), F.lit(lookback)).cast("int")))
     ).drop("copies")
     seq = KeyedSequence(
-        capped, VEHICLE_KEY, [*EVENT_ORDER, "_copy"], chunk_rows=chunk_rows
+        capped, VEHICLE_KEY, [*EVENT_ORDER, "_copy"], chunk_rows=chunk_rows,
+        source=clean_reports(reports),
     ).with_previous(["time", "pos", "seg"], lookback)
     rows = seq.result()
     same = F.lit(True)

@@ -11,7 +11,8 @@ reports.
 keys into ordered chunks:
 
 1. Count rows per key (a partial aggregation).  Keys above ``chunk_rows``
-   rows are hot; there are at most ``rows / chunk_rows`` of them.
+   rows are hot; there are at most ``rows / chunk_rows`` of them.  When
+   there are none, the plan is the plain window plan.
 2. Sample the hot keys' rows, and per hot key keep every
    ``sample_per_chunk``-th sampled value of the bucket column, in order.
    These sorted boundaries cut the key into chunks of about ``chunk_rows``
@@ -79,6 +80,14 @@ class KeyedSequence:
     that order a key's rows (they should make the order total, or tied rows
     should be interchangeable), ``bucket`` the column that chunk boundaries
     cut on (default: the first order column).
+
+    ``source`` is the table hot keys are judged and chunk boundaries sampled
+    on; it defaults to ``df``.  Pass the raw table when ``df`` is derived
+    from it by aggregation or filtering: per-key counts can only shrink, so
+    the raw counts are a safe bound, and reading three or four raw columns
+    is cheaper than computing ``df`` twice.  Whether any key is hot is
+    decided up front by a small query (one row at most comes back); without
+    hot keys the plan is the plain window plan with no chunk bookkeeping.
     """
 
     def __init__(
@@ -89,6 +98,7 @@ class KeyedSequence:
         bucket: str | None = None,
         chunk_rows: int = DEFAULT_CHUNK_ROWS,
         sample_per_chunk: int = DEFAULT_SAMPLE_PER_CHUNK,
+        source: DataFrame | None = None,
     ):
         if not keys:
             raise ValueError("a keyed sequence needs at least one key column")
@@ -99,17 +109,26 @@ class KeyedSequence:
             raise ValueError("the bucket column must lead the order")
         self.chunk_rows = int(chunk_rows)
         self.sample_per_chunk = max(1, int(sample_per_chunk))
-        self.df = self._assign_chunks(df)
+        source = df if source is None else source
+        hot = (
+            source.groupBy(*self.keys)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > self.chunk_rows)
+            .select(*self.keys)
+        )
+        self.split = len(hot.limit(1).collect()) > 0
+        if self.split:
+            self.df = self._assign_chunks(df, source, hot)
+        else:
+            self.df = df.withColumn(CHUNK, F.lit(0)).withColumn(_BOUNDS, F.lit(None))
 
     # -- chunking -----------------------------------------------------------
 
-    def _assign_chunks(self, df: DataFrame) -> DataFrame:
+    def _assign_chunks(self, df: DataFrame, source: DataFrame, hot: DataFrame) -> DataFrame:
         keys, bucket = self.keys, self.bucket
-        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        hot = counts.where(F.col("_n") > self.chunk_rows).select(*keys)
         fraction = min(1.0, self.sample_per_chunk / self.chunk_rows)
         sample = (
-            df.select(*keys, bucket)
+            source.select(*keys, bucket)
             .join(hot, keys, "left_semi")
             .sample(withReplacement=False, fraction=fraction, seed=_SAMPLE_SEED)
         )
@@ -127,6 +146,8 @@ class KeyedSequence:
         )
 
     def window(self) -> Window:
+        if not self.split:
+            return Window.partitionBy(*self.keys).orderBy(*self.order)
         return Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)
 
     def _chunk_window(self) -> Window:
@@ -140,6 +161,11 @@ class KeyedSequence:
         w = self.window()
         value = F.struct(*[F.col(f) for f in fields])
         entry = F.struct(F.struct(*[F.col(c) for c in self.order]).alias("o"), value.alias("v"))
+        if not self.split:
+            out = self.df
+            for j in range(1, k + 1):
+                out = out.withColumn(f"{prefix}{j}", F.lag(value, j).over(w))
+            return self._derive(out)
         base = self.df.withColumn(_RN, F.row_number().over(w)).withColumn(
             _CNT, F.count(F.lit(1)).over(Window.partitionBy(*self.keys, CHUNK))
         )
@@ -183,6 +209,8 @@ class KeyedSequence:
         col = F.col(col) if isinstance(col, str) else col
         end = -1 if exclusive else Window.currentRow
         frame = self.window().rowsBetween(Window.unboundedPreceding, end)
+        if not self.split:
+            return self._derive(self.df.withColumn(name, agg(col).over(frame)))
         base = self.df.withColumn("_val", col).withColumn("_in", agg("_val").over(frame))
         totals = (
             base.where(F.col(_BOUNDS).isNotNull())
@@ -215,5 +243,6 @@ class KeyedSequence:
         out = object.__new__(KeyedSequence)
         out.keys, out.order, out.bucket = self.keys, self.order, self.bucket
         out.chunk_rows, out.sample_per_chunk = self.chunk_rows, self.sample_per_chunk
+        out.split = self.split
         out.df = df
         return out

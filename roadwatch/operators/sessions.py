@@ -39,7 +39,7 @@ def number_sessions(
     cells = reports.groupBy(*keys, "time", "seg").agg(
         F.count(F.lit(1)).alias("n"), F.sum("spd").alias("spd_sum")
     )
-    seq = KeyedSequence(cells, keys, ["time", "seg"], chunk_rows=chunk_rows)
+    seq = KeyedSequence(cells, keys, ["time", "seg"], chunk_rows=chunk_rows, source=reports)
     seq = seq.with_previous(["time"], 1)
     starts = (
         F.col("prev1").isNull() | (F.col("time") - F.col("prev1.time") > F.lit(gap))

@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.functions.parsing import reject_reason
 from roadwatch.operators import accidents as acc
 from roadwatch.operators import audits, detectors, summaries
 from roadwatch.plans import jobs
@@ -165,12 +166,15 @@ def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: lines, accepted reports and rejects by reason."""
-    lines = ingest.classify_lines(tables.report_lines(spark, tables_dir))
-    per_file = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-        F.count(F.when(F.col("reason") == "field_count", 1)).alias("field_count_rejects"),
-        F.count(F.when(F.col("reason") == "number", 1)).alias("number_rejects"),
+    lines = tables.report_lines(spark, tables_dir)
+    by_reason = lines.groupBy("file_id", reject_reason(F.col("line")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_file = by_reason.groupBy("file_id").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("reason").isNull(), F.col("n"))).alias("accepted"),
+        F.sum(F.when(F.col("reason") == "field_count", F.col("n"))).alias("field_count_rejects"),
+        F.sum(F.when(F.col("reason") == "number", F.col("n"))).alias("number_rejects"),
     )
     files = tables.report_files(spark, tables_dir)
     zero = F.lit(0).cast("long")
