@@ -49,7 +49,8 @@ LANDED_LINE_SCHEMA = T.StructType(
         T.StructField("file_seq", T.IntegerType()),
     ]
 )
-LINE_ORDER = ("modified_at", "path", "file_id", "line_no", "line_id")
+# Delivery order of lines: file landing time (microseconds), path, file, line.
+LINE_ORDER = ("file_time", "path", "file_id", "line_no", "line_id")
 
 
 def read_report_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +156,8 @@ class LineStreamJob(_StreamJob):
         return classify_lines(read_line_stream(self.spark, self.source))
 
     def _reports(self):
-        return accepted_reports(self._classified(), LINE_ORDER), LINE_ORDER
+        stamped = self._classified().withColumn("file_time", F.unix_micros("modified_at"))
+        return accepted_reports(stamped, LINE_ORDER), LINE_ORDER
 
     def _extra_queries(self, once: bool):
         return [

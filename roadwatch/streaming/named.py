@@ -19,6 +19,7 @@ from roadwatch.session import work_folder
 from roadwatch.sources import tables
 from roadwatch.streaming import detectors as sd
 from roadwatch.streaming.job import (
+    LANDED_LINE_SCHEMA,
     LineIngestStream,
     LineStreamJob,
     ReportStreamJob,
@@ -38,14 +39,15 @@ from roadwatch.streaming.replay import (
 
 
 class ReportReplay:
-    """Stored reports replayed batch by batch into a landing folder."""
+    """Stored reports (with ``arrival`` and ``batch``) replayed batch by
+    batch into a landing folder under ``work``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, work: str):
-        self.spark = spark
+    def __init__(self, reports: DataFrame, work: str):
+        self.spark = reports.sparkSession
         self.staging = os.path.join(work, "staging")
         self.landing = os.path.join(work, "landing")
-        stage(tables.position_reports(spark, tables_dir), self.staging, "batch", "arrival")
-        make_folder(spark, self.landing)
+        stage(reports, self.staging, "batch", "arrival")
+        make_folder(self.spark, self.landing)
 
     def run(self, after_each: Callable[[], None], steps=None, finish: bool = True) -> None:
         replay(self.spark, self.staging, self.landing, lambda _: after_each(), steps)
@@ -56,19 +58,16 @@ class ReportReplay:
 
 
 class LineReplay:
-    """Stored lines replayed file by file, in delivery order."""
+    """Stored lines replayed file by file, in delivery order, into a landing
+    folder under ``work``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, work: str):
-        from roadwatch.streaming.job import LANDED_LINE_SCHEMA
-
-        self.spark = spark
+    def __init__(self, lines: DataFrame, files: DataFrame, work: str):
+        self.spark = lines.sparkSession
         self.schema = LANDED_LINE_SCHEMA
         self.staging = os.path.join(work, "staging")
         self.landing = os.path.join(work, "landing")
-        stage_line_files(
-            tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), self.staging
-        )
-        make_folder(spark, self.landing)
+        stage_line_files(lines, files, self.staging)
+        make_folder(self.spark, self.landing)
 
     def run(self, after_each: Callable[[], None]) -> None:
         replay(self.spark, self.staging, self.landing, lambda _: after_each())
@@ -89,7 +88,7 @@ def _single(spark: SparkSession, tables_dir: str, name: str,
             build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     work = work_folder(spark, name)
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    source = ReportReplay(spark, tables_dir, work)
+    source = ReportReplay(tables.position_reports(spark, tables_dir), work)
     running = Running([start_query(build(read_report_stream(spark, source.landing)), "parquet", out, checkpoint)])
     try:
         source.run(running.process_available)
@@ -121,7 +120,7 @@ def stream_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def telematics_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three-result job as continuous queries on the report stream."""
     work = work_folder(spark, "stream-job")
-    source = ReportReplay(spark, tables_dir, work)
+    source = ReportReplay(tables.position_reports(spark, tables_dir), work)
     job = ReportStreamJob(spark, source.landing, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
     _drive(source, job)
     return read_outputs(spark, job.output_dir)
@@ -130,7 +129,7 @@ def telematics_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered line files ingested as they land: typed table and quarantine."""
     work = work_folder(spark, "stream-ingest")
-    source = LineReplay(spark, tables_dir, work)
+    source = LineReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work)
     ingest = LineIngestStream(
         spark, source.landing, os.path.join(work, "reports"), os.path.join(work, "quarantine"),
         os.path.join(work, "checkpoint"),
@@ -142,7 +141,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def telematics_stream_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job as a stream on raw line files as they land."""
     work = work_folder(spark, "stream-from-lines")
-    source = LineReplay(spark, tables_dir, work)
+    source = LineReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work)
     job = LineStreamJob(
         spark, source.landing, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
         os.path.join(work, "quarantine"),
