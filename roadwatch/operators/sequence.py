@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 2_000_000
-DEFAULT_SAMPLE_PER_CHUNK = 200
+DEFAULT_SAMPLE_PER_CHUNK = 64
 _SAMPLE_SEED = 17
 
 CHUNK = "_chunk"
