@@ -14,9 +14,9 @@ of four that lie inside one group of copies are counted arithmetically
 last three copies, so each group is replayed at most three times through an
 ordered look-back.
 
-Arrival order follows delivery (the ``arrival`` column) as the original job
-did; there ``time2`` is the time of the last report in the window that
-differs from the first in some field, or time1 when none does.
+Arrival order follows delivery (the ``arrival`` column), the order a live
+stream sees; there ``time2`` is the time of the last report in the window
+that differs from the first in some field, or time1 when none does.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Both take typed position reports (a batch or a streaming DataFrame for the
 radar; batch for the zone control, whose streaming form lives in
 ``roadwatch.streaming``) and ignore reports with a null field.  No range is
-checked, as in the original job.
+checked.
 """
 
 from __future__ import annotations
