@@ -23,24 +23,30 @@ from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, KeyedSequence
 LINES_PER_FILE_LIMIT = 2**32
 
 
-def read_delivered_lines(spark: SparkSession, path: str,
-                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Lines of the text files under ``path``: line_id, file_id, line_no,
-    line, path, modified_at."""
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+def raw_text_lines(reader_df: DataFrame) -> DataFrame:
+    """Lines of a text read (``spark.read.text``) with their file metadata
+    and read position: line, path, modified_at, _block, _pos."""
+    return reader_df.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
+
+
+def number_lines(raw: DataFrame, first_file_id: int = 1,
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Number raw lines (from :func:`raw_text_lines`): line_id, file_id,
+    line_no, line, path, modified_at.  Files get ids from ``first_file_id``
+    on, in delivery order."""
     numbered = (
         KeyedSequence(raw.withColumn("_one", F.lit(1)), ["path"], ["_block", "_pos"],
                       chunk_rows=chunk_rows)
         .with_running("_one", "line_no")
         .result()
     )
-    files = delivered_files(raw)
+    files = delivered_files(raw, first_file_id)
     return numbered.join(files.select("path", "file_id"), "path").select(
         (F.col("file_id") * LINES_PER_FILE_LIMIT + F.col("line_no")).alias("line_id"),
         "file_id",
@@ -51,10 +57,20 @@ def read_delivered_lines(spark: SparkSession, path: str,
     )
 
 
-def delivered_files(lines: DataFrame) -> DataFrame:
-    """One row per delivered file: file_id (1-based, in delivery order), path,
-    modified_at.  The window runs over the files, not the lines."""
+def read_delivered_lines(spark: SparkSession, path: str,
+                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Lines of the text files under ``path``: line_id, file_id, line_no,
+    line, path, modified_at."""
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return number_lines(raw_text_lines(reader), chunk_rows=chunk_rows)
+
+
+def delivered_files(lines: DataFrame, first_file_id: int = 1) -> DataFrame:
+    """One row per delivered file: file_id (from ``first_file_id``, in
+    delivery order), path, modified_at.  The window runs over the files, not
+    the lines."""
     files = lines.select("path", "modified_at").distinct()
-    return files.withColumn(
-        "file_id", F.row_number().over(Window.orderBy("modified_at", "path")).cast("long")
-    ).select("file_id", "path", "modified_at")
+    rank = F.row_number().over(Window.orderBy("modified_at", "path"))
+    return files.withColumn("file_id", (rank + (first_file_id - 1)).cast("long")).select(
+        "file_id", "path", "modified_at"
+    )

@@ -14,6 +14,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.session import work_folder
 from roadwatch.sources import tables
@@ -28,9 +29,12 @@ from roadwatch.streaming.job import (
     read_report_stream,
     start_query,
 )
+from roadwatch.streaming.text_lines import TextLineStream
 from roadwatch.streaming.replay import (
     land_end_of_input,
     land_end_of_input_line,
+    land_end_of_input_text,
+    stage_text_files,
     make_folder,
     replay,
     stage,
@@ -76,6 +80,41 @@ class LineReplay:
             after_each()
 
 
+class TextReplay:
+    """Stored lines replayed as text files, one per delivered file, each
+    dated with its original delivery time, into a landing folder."""
+
+    def __init__(self, lines: DataFrame, files: DataFrame, work: str):
+        self.spark = lines.sparkSession
+        self.staging = os.path.join(work, "staging")
+        self.landing = os.path.join(work, "landing")
+        self.modified_ms = stage_text_files(lines, files, self.staging)
+        make_folder(self.spark, self.landing)
+
+    def run(self, after_each: Callable[[], None]) -> None:
+        replay(self.spark, self.staging, self.landing, lambda _: after_each(),
+               modified_ms=self.modified_ms)
+        for name in ("end-of-input", "end-of-input-close"):
+            land_end_of_input_text(self.spark, self.landing, name)
+            after_each()
+
+
+def _drive_chain(source, first, second) -> None:
+    """Drive two chained stream stages: after each landing, the first
+    stage processes it, then the second processes what the first wrote."""
+    a, b = first.start(), second.start()
+
+    def step() -> None:
+        a.process_available()
+        b.process_available()
+
+    try:
+        source.run(step)
+    finally:
+        a.stop()
+        b.stop()
+
+
 def _drive(source, job) -> None:
     running = job.start()
     try:
@@ -127,24 +166,48 @@ def telematics_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered line files ingested as they land: typed table and quarantine."""
+    """Delivered CSV files ingested as they land: each file's lines are
+    numbered, validated, and written to a typed table or the quarantine.
+    Returns the typed table, keyed by the stored line ids."""
     work = work_folder(spark, "stream-ingest")
-    source = LineReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work)
+    source = TextReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work)
+    text = TextLineStream(spark, source.landing, os.path.join(work, "delivered"),
+                          os.path.join(work, "checkpoint", "text"))
     ingest = LineIngestStream(
-        spark, source.landing, os.path.join(work, "reports"), os.path.join(work, "quarantine"),
+        spark, text.lines_dir, os.path.join(work, "reports"), os.path.join(work, "quarantine"),
         os.path.join(work, "checkpoint"),
     )
-    _drive(source, ingest)
-    return spark.read.parquet(ingest.typed_dir)
+    _drive_chain(source, text, ingest)
+    return _with_stored_line_ids(spark, tables_dir, text, spark.read.parquet(ingest.typed_dir))
+
+
+def _with_stored_line_ids(spark: SparkSession, tables_dir: str, text: "TextLineStream",
+                          typed: DataFrame) -> DataFrame:
+    """Map landed (file, line number) back to the stored line ids: landed
+    files are numbered in delivery order, as the stored files are."""
+    from roadwatch.streaming.replay import delivered_file_order
+
+    order = delivered_file_order(tables.report_files(spark, tables_dir)).select("file_id", "file_seq")
+    stored = tables.report_lines(spark, tables_dir).join(order, "file_id").select(
+        F.col("line_id").alias("stored_line_id"), "file_seq", "line_no"
+    )
+    landed = spark.read.parquet(text.lines_dir).select("line_id", "file_seq", "line_no")
+    ids = landed.join(stored, ["file_seq", "line_no"]).select("line_id", "stored_line_id")
+    return typed.join(ids, "line_id").withColumn("line_id", F.col("stored_line_id")).drop(
+        "stored_line_id"
+    ).select("line_id", "time", "vid", "spd", "xway", "lane", "dir", "seg", "pos")
 
 
 def telematics_stream_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job as a stream on raw line files as they land."""
+    """The whole job as a stream on raw CSV files as they land: numbered,
+    validated (rejects to the quarantine), detected, appended."""
     work = work_folder(spark, "stream-from-lines")
-    source = LineReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work)
+    source = TextReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work)
+    text = TextLineStream(spark, source.landing, os.path.join(work, "delivered"),
+                          os.path.join(work, "checkpoint", "text"))
     job = LineStreamJob(
-        spark, source.landing, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
+        spark, text.lines_dir, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
         os.path.join(work, "quarantine"),
     )
-    _drive(source, job)
+    _drive_chain(source, text, job)
     return read_outputs(spark, job.output_dir)

@@ -36,6 +36,8 @@ END_MARKER = {
     "dir": 0, "seg": END_SEG, "pos": END_SEG * 5280,
 }
 END_LINE = ",".join(str(END_MARKER[f]) for f in REPORT_FIELDS)
+# Modification time of the end-of-input text file: 9999-12-31, after any delivery.
+END_FILE_MS = 253_402_214_400_000
 
 
 def not_marker(df: DataFrame) -> DataFrame:
@@ -79,10 +81,16 @@ def staged_steps(spark: SparkSession, staging: str) -> list[int]:
     return sorted(steps)
 
 
-def release(spark: SparkSession, staging: str, folder: str, step: int) -> None:
+def release(spark: SparkSession, staging: str, folder: str, step: int,
+            modified_ms: int | None = None) -> None:
     """Move one staged step into the landing folder: a single directory
-    rename, so a running query sees all of the step or none of it."""
+    rename, so a running query sees all of the step or none of it.  With
+    ``modified_ms``, the step's files get that modification time first (the
+    time the files were originally delivered)."""
     fs, source, jvm = _fs(spark, os.path.join(staging, f"_step={step}"))
+    if modified_ms is not None:
+        for status in fs.listStatus(source):
+            fs.setTimes(status.getPath(), int(modified_ms), -1)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
     fs.rename(source, jvm.org.apache.hadoop.fs.Path(folder, f"step={step:09d}"))
 
@@ -93,12 +101,13 @@ def replay(
     folder: str,
     after_each: Callable[[int], None] | None = None,
     steps: Iterable[int] | None = None,
+    modified_ms: dict[int, int] | None = None,
 ) -> list[int]:
     """Land staged steps in ascending order, calling ``after_each(step)``
     after each one has landed."""
     chosen = list(steps) if steps is not None else staged_steps(spark, staging)
     for step in chosen:
-        release(spark, staging, folder, step)
+        release(spark, staging, folder, step, (modified_ms or {}).get(step))
         if after_each is not None:
             after_each(step)
     return chosen
@@ -136,6 +145,37 @@ def stage_line_files(lines: DataFrame, files: DataFrame, staging: str) -> None:
     stage(stamped, staging, "file_seq", "line_no")
 
 
+def stage_text_files(lines: DataFrame, files: DataFrame, staging: str) -> dict[int, int]:
+    """Stage each delivered file as one text file (``_step=<file_seq>``),
+    lines in ``line_no`` order.  A delivered file is one bounded unit, so it
+    is written by one task.  Returns each step's original delivery time in
+    epoch milliseconds (one entry per file)."""
+    ordered = delivered_file_order(files)
+    stamped = lines.join(ordered, "file_id").withColumn("_step", F.col("file_seq"))
+    (
+        stamped.repartition("_step")
+        .sortWithinPartitions("_step", "line_no")
+        .select("_step", "line")
+        .write.mode("errorifexists")
+        .partitionBy("_step")
+        .text(staging)
+    )
+    times = ordered.select("file_seq", (F.unix_micros("modified_at") / 1000).cast("long").alias("ms"))
+    return {r.file_seq: r.ms for r in times.collect()}
+
+
+def land_end_of_input_text(spark: SparkSession, folder: str, name: str = "end-of-input") -> None:
+    """Land the end-of-input marker as a one-line text file dated after
+    every real file."""
+    tmp = os.path.join(folder + "-markers", name)
+    spark.createDataFrame([(END_LINE,)], "value string").coalesce(1).write.mode("errorifexists").text(tmp)
+    fs, source, jvm = _fs(spark, tmp)
+    for status in fs.listStatus(source):
+        fs.setTimes(status.getPath(), END_FILE_MS, -1)
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
+    fs.rename(source, jvm.org.apache.hadoop.fs.Path(folder, name))
+
+
 def land_end_of_input_line(spark: SparkSession, folder: str, schema, name: str = "end-of-input") -> None:
     """Land the end-of-input marker as one raw line after every real file."""
     values = {
