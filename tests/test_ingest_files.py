@@ -73,3 +73,16 @@ def test_uncommitted_run_is_invisible(spark, scratch):
     assert job.reports().count() == 0
     job.run(lines, spark.createDataFrame([(1,)], "file_id long"))
     assert job.reports().count() == 1
+
+
+def test_command_line_job(spark, scratch):
+    from roadwatch.plans import cli, jobs
+
+    folder = os.path.join(scratch, "landing")
+    _write(folder)
+    out = os.path.join(scratch, "out")
+    cli.main([folder, out, "--work", os.path.join(scratch, "work")])
+    got = sorted(tuple(r) for r in jobs.read_results(spark, out).collect())
+    assert got == [("speedfines.csv", "30,1,0,10,0,95")]
+    with __import__("pytest").raises(Exception, match="malformed report line"):
+        cli.main([folder, os.path.join(scratch, "out2"), "--strict", "--work", os.path.join(scratch, "work2")])

@@ -80,3 +80,46 @@ def test_stream_zone_passes_close_at_end_of_input(spark, scratch):
     running.stop()
     got = _lines(spark.read.parquet(out))
     assert got == _lines(detectors.zone_passes(reports))
+
+
+def test_text_files_stream_equals_batch_job_on_lines(spark, scratch):
+    from roadwatch.streaming.job import LineStreamJob
+    from roadwatch.streaming.named import TextReplay, _drive_chain
+    from roadwatch.streaming.text_lines import TextLineStream
+
+    # Made-up delivered lines for the test: a stop, a speeder, garbled lines,
+    # and a second file that continues the stop.
+    rows = [
+        (1, 1, 1, "Time,VID,Spd,XWay,Lane,Dir,Seg,Pos"),
+        (2, 1, 2, "870,3,0,0,1,0,26,139158"),
+        (3, 1, 3, "900,3,0,0,1,0,26,139158"),
+        (4, 1, 4, "930,3,95,0,1,0,26,139158"),
+        (5, 1, 5, "0,1,50.5,0,1,0,10,52800"),
+        (6, 2, 1, "960,3,0,0,1,0,26,139158,,"),
+        (7, 2, 2, ""),
+        (8, 2, 3, "990,3,0,0,1,0,26,139158\r"),
+        (9, 2, 4, "1020,3,0,0,1,0,26,139158"),
+    ]
+    import datetime
+
+    lines = spark.createDataFrame(rows, "line_id long, file_id long, line_no int, line string")
+    files = spark.createDataFrame(
+        [(1, "a.csv", datetime.datetime(2026, 3, 2, 6, 0)), (2, "b.csv", datetime.datetime(2026, 3, 2, 7, 0))],
+        "file_id long, path string, modified_at timestamp",
+    )
+    source = TextReplay(lines, files, os.path.join(scratch, "replay"))
+    text = TextLineStream(spark, source.landing, os.path.join(scratch, "delivered"), os.path.join(scratch, "cp-text"))
+    job = LineStreamJob(spark, text.lines_dir, os.path.join(scratch, "out"), os.path.join(scratch, "cp"),
+                        os.path.join(scratch, "quarantine"))
+    _drive_chain(source, text, job)
+    got = Counter(tuple(r) for r in read_outputs(spark, job.output_dir).collect())
+    want = Counter(
+        tuple(r)
+        for r in jobs.run_on_lines(lines, os.path.join(scratch, "batch-out"), os.path.join(scratch, "batch-work"),
+                                   files=files, accident_order="arrival").collect()
+    )
+    assert got == want
+    assert ("accidents.csv", "870,960,3,0,26,0,139158") in got
+    assert sorted(r.line for r in spark.read.parquet(os.path.join(scratch, "quarantine")).collect()) == sorted(
+        ["Time,VID,Spd,XWay,Lane,Dir,Seg,Pos", "0,1,50.5,0,1,0,10,52800", "", "990,3,0,0,1,0,26,139158\r"]
+    )
