@@ -29,7 +29,6 @@ from roadwatch.schema import (
 from roadwatch.session import work_folder
 from roadwatch.sources import csv_sink, ingest, tables
 from roadwatch.sources.arrival import arrival_sequence as _arrival_sequence
-from roadwatch.sources.arrival import file_offsets
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,14 +187,17 @@ def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths delivered more than once, with their line counts."""
     files = tables.report_files(spark, tables_dir)
-    per_file = file_offsets(files, tables.report_lines(spark, tables_dir))
+    counts = tables.report_lines(spark, tables_dir).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     return (
-        per_file.groupBy("path")
+        files.join(counts, "file_id", "left")
+        .groupBy("path")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("modified_at").alias("first_modified"),
             F.max("modified_at").alias("last_modified"),
-            F.sum("lines").alias("lines"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("lines"),
         )
         .where(F.col("deliveries") >= 2)
     )

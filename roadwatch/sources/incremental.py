@@ -17,7 +17,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.sources.ingest import accepted_reports, classify_lines, rejected_lines

@@ -20,7 +20,6 @@ from roadwatch.session import work_folder
 from roadwatch.sources import tables
 from roadwatch.streaming import detectors as sd
 from roadwatch.streaming.job import (
-    LANDED_LINE_SCHEMA,
     LineIngestStream,
     LineStreamJob,
     ReportStreamJob,
@@ -32,13 +31,11 @@ from roadwatch.streaming.job import (
 from roadwatch.streaming.text_lines import TextLineStream
 from roadwatch.streaming.replay import (
     land_end_of_input,
-    land_end_of_input_line,
     land_end_of_input_text,
     stage_text_files,
     make_folder,
     replay,
     stage,
-    stage_line_files,
 )
 
 
@@ -61,25 +58,6 @@ class ReportReplay:
                 after_each()
 
 
-class LineReplay:
-    """Stored lines replayed file by file, in delivery order, into a landing
-    folder under ``work``."""
-
-    def __init__(self, lines: DataFrame, files: DataFrame, work: str):
-        self.spark = lines.sparkSession
-        self.schema = LANDED_LINE_SCHEMA
-        self.staging = os.path.join(work, "staging")
-        self.landing = os.path.join(work, "landing")
-        stage_line_files(lines, files, self.staging)
-        make_folder(self.spark, self.landing)
-
-    def run(self, after_each: Callable[[], None]) -> None:
-        replay(self.spark, self.staging, self.landing, lambda _: after_each())
-        for name in ("end-of-input", "end-of-input-close"):
-            land_end_of_input_line(self.spark, self.landing, self.schema, name)
-            after_each()
-
-
 class TextReplay:
     """Stored lines replayed as text files, one per delivered file, each
     dated with its original delivery time, into a landing folder."""

@@ -16,7 +16,6 @@ are written.  The detectors drop the reserved vehicle from their outputs.
 
 from __future__ import annotations
 
-import datetime
 import os
 from collections.abc import Callable, Iterable
 
@@ -138,13 +137,6 @@ def delivered_file_order(files: DataFrame) -> DataFrame:
     )
 
 
-def stage_line_files(lines: DataFrame, files: DataFrame, staging: str) -> None:
-    """Stage delivered lines by file, in delivery order (``file_seq``), each
-    row stamped with its file's ``modified_at`` and ``path``."""
-    stamped = lines.join(delivered_file_order(files), "file_id")
-    stage(stamped, staging, "file_seq", "line_no")
-
-
 def stage_text_files(lines: DataFrame, files: DataFrame, staging: str) -> dict[int, int]:
     """Stage each delivered file as one text file (``_step=<file_seq>``),
     lines in ``line_no`` order.  A delivered file is one bounded unit, so it
@@ -174,14 +166,3 @@ def land_end_of_input_text(spark: SparkSession, folder: str, name: str = "end-of
         fs.setTimes(status.getPath(), END_FILE_MS, -1)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
     fs.rename(source, jvm.org.apache.hadoop.fs.Path(folder, name))
-
-
-def land_end_of_input_line(spark: SparkSession, folder: str, schema, name: str = "end-of-input") -> None:
-    """Land the end-of-input marker as one raw line after every real file."""
-    values = {
-        "line_id": -1, "file_id": -1, "line_no": 1, "line": END_LINE,
-        "modified_at": datetime.datetime(9999, 12, 31), "path": "end-of-input",
-        "file_seq": 2_147_483_647,
-    }
-    df = spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
-    _land_one(df, folder, name)

@@ -1,6 +1,5 @@
 """Physical plans: pushdown, pruning, shuffles, and no Python in batch plans."""
 
-import os
 
 from roadwatch.operators import accidents as acc
 from roadwatch.operators import detectors
