@@ -16,8 +16,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every roadwatch session wants: adaptive execution (runtime
-# broadcast decisions, partition coalescing, skew-join splitting) and UTC.
+# broadcast decisions, partition coalescing, skew-join splitting), UTC, and
+# streaming session windows merged within each partition before the shuffle
+# (a unit flooding the feed sends one partial session, not every report).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -61,7 +61,12 @@ def stream_zone_passes(
     zone: tuple[int, int] = ZONE,
     gap: int = SESSION_GAP,
 ) -> DataFrame:
-    """Zone sessions, each emitted once after it closes (append mode)."""
+    """Zone sessions, each emitted once after it closes (append mode).
+
+    With ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``
+    set (see :data:`roadwatch.session.RECOMMENDED_CONF`), each task merges its
+    reports into partial sessions before the shuffle.
+    """
     lo, hi = zone
     inside = (
         clean_reports(reports)
