@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.reports import clean_reports
 from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS
-from roadwatch.operators.sessions import sessions
+from roadwatch.operators.sessions import number_sessions, sessions
 from roadwatch.schema import (
     AVERAGE_SPEED_FINE_COLUMNS,
     REPORT_FIELDS,
@@ -121,8 +121,6 @@ def incomplete_zone_passes(
     inside = zone_reports(reports, zone).select(*REPORT_FIELDS)
     # Few distinct segments per session (at most the zone's width), so the
     # set is a small per-group aggregate.
-    from roadwatch.operators.sessions import number_sessions
-
     cells = number_sessions(inside, gap, VEHICLE_KEY, chunk_rows)
     return (
         cells.groupBy(*VEHICLE_KEY, "session")

@@ -162,15 +162,14 @@ class KeyedSequence:
         value = F.struct(*[F.col(f) for f in fields])
         entry = F.struct(F.struct(*[F.col(c) for c in self.order]).alias("o"), value.alias("v"))
         if not self.split:
-            out = self.df
-            for j in range(1, k + 1):
-                out = out.withColumn(f"{prefix}{j}", F.lag(value, j).over(w))
-            return self._derive(out)
-        base = self.df.withColumn(_RN, F.row_number().over(w)).withColumn(
-            _CNT, F.count(F.lit(1)).over(Window.partitionBy(*self.keys, CHUNK))
+            lags = [F.lag(value, j).over(w).alias(f"{prefix}{j}") for j in range(1, k + 1)]
+            return self._derive(self.df.select("*", *lags))
+        base = self.df.select(
+            "*",
+            F.row_number().over(w).alias(_RN),
+            F.count(F.lit(1)).over(Window.partitionBy(*self.keys, CHUNK)).alias(_CNT),
+            *[F.lag(value, j).over(w).alias(f"_lag{j}") for j in range(1, k + 1)],
         )
-        for j in range(1, k + 1):
-            base = base.withColumn(f"_lag{j}", F.lag(value, j).over(w))
 
         tails = (
             base.where(F.col(_BOUNDS).isNotNull() & (F.col(_RN) > F.col(_CNT) - k))
@@ -187,17 +186,18 @@ class KeyedSequence:
         )
         joined = base.join(carry, [*self.keys, CHUNK], "left")
         carried = F.transform(F.col("_carry"), lambda e: e["v"])
+        previous = []
         for j in range(1, k + 1):
             idx = F.size(carried) - F.lit(j) + F.col(_RN)
             from_carry = F.when(
                 F.col("_carry").isNotNull() & (idx >= 1), F.element_at(carried, idx)
             )
-            joined = joined.withColumn(
-                f"{prefix}{j}",
-                F.when(F.col(_RN) > j, F.col(f"_lag{j}")).otherwise(from_carry),
+            previous.append(
+                F.when(F.col(_RN) > j, F.col(f"_lag{j}")).otherwise(from_carry).alias(f"{prefix}{j}")
             )
-        drop = [f"_lag{j}" for j in range(1, k + 1)] + ["_carry", _RN, _CNT]
-        return self._derive(joined.drop(*drop))
+        drop = {f"_lag{j}" for j in range(1, k + 1)} | {"_carry", _RN, _CNT}
+        kept = [c for c in joined.columns if c not in drop]
+        return self._derive(joined.select(*kept, *previous))
 
     def with_running(self, col: Column | str, name: str, how: str = "sum",
                      exclusive: bool = False) -> "KeyedSequence":
@@ -210,8 +210,9 @@ class KeyedSequence:
         end = -1 if exclusive else Window.currentRow
         frame = self.window().rowsBetween(Window.unboundedPreceding, end)
         if not self.split:
-            return self._derive(self.df.withColumn(name, agg(col).over(frame)))
-        base = self.df.withColumn("_val", col).withColumn("_in", agg("_val").over(frame))
+            return self._derive(self.df.select("*", agg(col).over(frame).alias(name)))
+        base = self.df.withColumn("_val", col)
+        base = base.select("*", agg("_val").over(frame).alias("_in"))
         totals = (
             base.where(F.col(_BOUNDS).isNotNull())
             .groupBy(*self.keys, CHUNK)

@@ -30,6 +30,7 @@ from roadwatch.streaming.job import (
 )
 from roadwatch.streaming.text_lines import TextLineStream
 from roadwatch.streaming.replay import (
+    delivered_file_order,
     land_end_of_input,
     land_end_of_input_text,
     stage_text_files,
@@ -163,8 +164,6 @@ def _with_stored_line_ids(spark: SparkSession, tables_dir: str, text: "TextLineS
                           typed: DataFrame) -> DataFrame:
     """Map landed (file, line number) back to the stored line ids: landed
     files are numbered in delivery order, as the stored files are."""
-    from roadwatch.streaming.replay import delivered_file_order
-
     order = delivered_file_order(tables.report_files(spark, tables_dir)).select("file_id", "file_seq")
     stored = tables.report_lines(spark, tables_dir).join(order, "file_id").select(
         F.col("line_id").alias("stored_line_id"), "file_seq", "line_no"
