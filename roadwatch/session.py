@@ -46,6 +46,28 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "roadw
     return spark
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on a cluster.
+
+    Shuffle partitions are sized so that each holds about
+    ``target_partition_bytes`` of the input (the detectors' shuffles carry
+    at most the input's columns), so sorts and windows fit in executor
+    memory and spill rarely; adaptive execution then coalesces small
+    partitions and splits skewed ones at the same advisory size.  Scan
+    splits use the same size.  For 100 TB this gives about 400,000 shuffle
+    partitions, capped at 500,000.
+    """
+    partitions = max(200, min(500_000, -(-int(input_bytes) // target_partition_bytes)))
+    size = f"{target_partition_bytes // (1024 * 1024)}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -44,3 +44,12 @@ def test_batch_plans_run_no_python(spark, small_tables):
 def test_duplicates_collapse_before_the_first_shuffle(spark, small_tables):
     plan = _plan(acc.accident_counts(tables.position_reports(spark, small_tables)))
     assert "partial_count" in plan
+
+
+def test_scale_conf_sizes_partitions_to_the_input():
+    from roadwatch.session import scale_conf
+
+    conf = scale_conf(100 * 1024**4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
+    assert conf["spark.sql.files.maxPartitionBytes"] == "256m"
