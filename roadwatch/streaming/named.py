@@ -28,78 +28,14 @@ from roadwatch.streaming.job import (
     read_report_stream,
     start_query,
 )
-from roadwatch.streaming.text_lines import TextLineStream
 from roadwatch.streaming.replay import (
+    ReportReplay,
+    TextReplay,
     delivered_file_order,
-    land_end_of_input,
-    land_end_of_input_text,
-    stage_text_files,
-    make_folder,
-    replay,
-    stage,
+    drive,
+    drive_chain,
 )
-
-
-class ReportReplay:
-    """Stored reports (with ``arrival`` and ``batch``) replayed batch by
-    batch into a landing folder under ``work``."""
-
-    def __init__(self, reports: DataFrame, work: str):
-        self.spark = reports.sparkSession
-        self.staging = os.path.join(work, "staging")
-        self.landing = os.path.join(work, "landing")
-        stage(reports, self.staging, "batch", "arrival")
-        make_folder(self.spark, self.landing)
-
-    def run(self, after_each: Callable[[], None], steps=None, finish: bool = True) -> None:
-        replay(self.spark, self.staging, self.landing, lambda _: after_each(), steps)
-        if finish:
-            for name in ("end-of-input", "end-of-input-close"):
-                land_end_of_input(self.spark, self.landing, name)
-                after_each()
-
-
-class TextReplay:
-    """Stored lines replayed as text files, one per delivered file, each
-    dated with its original delivery time, into a landing folder."""
-
-    def __init__(self, lines: DataFrame, files: DataFrame, work: str):
-        self.spark = lines.sparkSession
-        self.staging = os.path.join(work, "staging")
-        self.landing = os.path.join(work, "landing")
-        self.modified_ms = stage_text_files(lines, files, self.staging)
-        make_folder(self.spark, self.landing)
-
-    def run(self, after_each: Callable[[], None]) -> None:
-        replay(self.spark, self.staging, self.landing, lambda _: after_each(),
-               modified_ms=self.modified_ms)
-        for name in ("end-of-input", "end-of-input-close"):
-            land_end_of_input_text(self.spark, self.landing, name)
-            after_each()
-
-
-def _drive_chain(source, first, second) -> None:
-    """Drive two chained stream stages: after each landing, the first
-    stage processes it, then the second processes what the first wrote."""
-    a, b = first.start(), second.start()
-
-    def step() -> None:
-        a.process_available()
-        b.process_available()
-
-    try:
-        source.run(step)
-    finally:
-        a.stop()
-        b.stop()
-
-
-def _drive(source, job) -> None:
-    running = job.start()
-    try:
-        source.run(running.process_available)
-    finally:
-        running.stop()
+from roadwatch.streaming.text_lines import TextLineStream
 
 
 def _single(spark: SparkSession, tables_dir: str, name: str,
@@ -140,7 +76,7 @@ def telematics_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_folder(spark, "stream-job")
     source = ReportReplay(tables.position_reports(spark, tables_dir), work)
     job = ReportStreamJob(spark, source.landing, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
-    _drive(source, job)
+    drive(source, job)
     return read_outputs(spark, job.output_dir)
 
 
@@ -156,7 +92,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, text.lines_dir, os.path.join(work, "reports"), os.path.join(work, "quarantine"),
         os.path.join(work, "checkpoint"),
     )
-    _drive_chain(source, text, ingest)
+    drive_chain(source, text, ingest)
     return _with_stored_line_ids(spark, tables_dir, text, spark.read.parquet(ingest.typed_dir))
 
 
@@ -186,5 +122,5 @@ def telematics_stream_from_lines(spark: SparkSession, tables_dir: str) -> DataFr
         spark, text.lines_dir, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
         os.path.join(work, "quarantine"),
     )
-    _drive_chain(source, text, job)
+    drive_chain(source, text, job)
     return read_outputs(spark, job.output_dir)

@@ -166,3 +166,66 @@ def land_end_of_input_text(spark: SparkSession, folder: str, name: str = "end-of
         fs.setTimes(status.getPath(), END_FILE_MS, -1)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
     fs.rename(source, jvm.org.apache.hadoop.fs.Path(folder, name))
+
+
+class ReportReplay:
+    """Stored reports (with ``arrival`` and ``batch``) replayed batch by
+    batch into a landing folder under ``work``."""
+
+    def __init__(self, reports: DataFrame, work: str):
+        self.spark = reports.sparkSession
+        self.staging = os.path.join(work, "staging")
+        self.landing = os.path.join(work, "landing")
+        stage(reports, self.staging, "batch", "arrival")
+        make_folder(self.spark, self.landing)
+
+    def run(self, after_each: Callable[[], None], steps=None, finish: bool = True) -> None:
+        replay(self.spark, self.staging, self.landing, lambda _: after_each(), steps)
+        if finish:
+            for name in ("end-of-input", "end-of-input-close"):
+                land_end_of_input(self.spark, self.landing, name)
+                after_each()
+
+
+class TextReplay:
+    """Stored lines replayed as text files, one per delivered file, each
+    dated with its original delivery time, into a landing folder."""
+
+    def __init__(self, lines: DataFrame, files: DataFrame, work: str):
+        self.spark = lines.sparkSession
+        self.staging = os.path.join(work, "staging")
+        self.landing = os.path.join(work, "landing")
+        self.modified_ms = stage_text_files(lines, files, self.staging)
+        make_folder(self.spark, self.landing)
+
+    def run(self, after_each: Callable[[], None]) -> None:
+        replay(self.spark, self.staging, self.landing, lambda _: after_each(),
+               modified_ms=self.modified_ms)
+        for name in ("end-of-input", "end-of-input-close"):
+            land_end_of_input_text(self.spark, self.landing, name)
+            after_each()
+
+
+def drive_chain(source, first, second) -> None:
+    """Drive two chained stream stages: after each landing, the first
+    stage processes it, then the second processes what the first wrote."""
+    a, b = first.start(), second.start()
+
+    def step() -> None:
+        a.process_available()
+        b.process_available()
+
+    try:
+        source.run(step)
+    finally:
+        a.stop()
+        b.stop()
+
+
+def drive(source, job) -> None:
+    """Start ``job``, replay ``source`` into it step by step, then stop it."""
+    running = job.start()
+    try:
+        source.run(running.process_available)
+    finally:
+        running.stop()

@@ -11,7 +11,7 @@ from roadwatch.plans import jobs
 from roadwatch.schema import DELIVERED_REPORT_SCHEMA
 from roadwatch.streaming.job import ReportStreamJob, Running, read_outputs, read_report_stream, start_query
 from roadwatch.streaming import detectors as sd
-from roadwatch.streaming.named import ReportReplay
+from roadwatch.streaming.replay import ReportReplay
 
 
 def _reports(spark):
@@ -84,7 +84,7 @@ def test_stream_zone_passes_close_at_end_of_input(spark, scratch):
 
 def test_text_files_stream_equals_batch_job_on_lines(spark, scratch):
     from roadwatch.streaming.job import LineStreamJob
-    from roadwatch.streaming.named import TextReplay, _drive_chain
+    from roadwatch.streaming.replay import TextReplay, drive_chain
     from roadwatch.streaming.text_lines import TextLineStream
 
     # Made-up delivered lines for the test: a stop, a speeder, garbled lines,
@@ -111,7 +111,7 @@ def test_text_files_stream_equals_batch_job_on_lines(spark, scratch):
     text = TextLineStream(spark, source.landing, os.path.join(scratch, "delivered"), os.path.join(scratch, "cp-text"))
     job = LineStreamJob(spark, text.lines_dir, os.path.join(scratch, "out"), os.path.join(scratch, "cp"),
                         os.path.join(scratch, "quarantine"))
-    _drive_chain(source, text, job)
+    drive_chain(source, text, job)
     got = Counter(tuple(r) for r in read_outputs(spark, job.output_dir).collect())
     want = Counter(
         tuple(r)
