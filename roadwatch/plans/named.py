@@ -165,7 +165,7 @@ def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: lines, accepted reports and rejects by reason."""
-    lines = tables.report_lines(spark, tables_dir)
+    lines = ingest.spread_thin_input(tables.report_lines(spark, tables_dir))
     by_reason = lines.groupBy("file_id", reject_reason(F.col("line")).alias("reason")).agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -19,7 +19,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from roadwatch.sources.ingest import accepted_reports, classify_lines, rejected_lines
+from roadwatch.sources.ingest import (
+    accepted_reports,
+    classify_lines,
+    rejected_lines,
+    spread_thin_input,
+)
 
 LOG_SCHEMA = T.StructType(
     [
@@ -67,7 +72,7 @@ class IncrementalIngest:
         run_id = uuid.uuid4().hex
         todo = self.spark.createDataFrame([(i,) for i in new_ids], "file_id long")
         classified = (
-            classify_lines(lines.join(todo, "file_id", "left_semi"))
+            classify_lines(spread_thin_input(lines.join(todo, "file_id", "left_semi")))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
