@@ -15,10 +15,10 @@ huge file is numbered in chunks.  Files are numbered in delivery order
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, KeyedSequence
+from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, KeyedSequence, rank_over_all
 
 LINES_PER_FILE_LIMIT = 2**32
 
@@ -67,10 +67,10 @@ def read_delivered_lines(spark: SparkSession, path: str,
 
 def delivered_files(lines: DataFrame, first_file_id: int = 1) -> DataFrame:
     """One row per delivered file: file_id (from ``first_file_id``, in
-    delivery order), path, modified_at.  The window runs over the files, not
-    the lines."""
+    delivery order), path, modified_at.  The ranking runs over the files,
+    not the lines."""
     files = lines.select("path", "modified_at").distinct()
-    rank = F.row_number().over(Window.orderBy("modified_at", "path"))
-    return files.withColumn("file_id", (rank + (first_file_id - 1)).cast("long")).select(
+    ranked = rank_over_all(files, ["modified_at", "path"], "_rank")
+    return ranked.withColumn("file_id", (F.col("_rank") + (first_file_id - 1)).cast("long")).select(
         "file_id", "path", "modified_at"
     )

@@ -19,9 +19,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators.sequence import rank_over_all
 from roadwatch.schema import DELIVERED_REPORT_SCHEMA, REPORT_FIELDS
 
 # The end-of-input marker report: a reserved vehicle id at a time beyond
@@ -131,10 +132,9 @@ def land_end_of_input(spark: SparkSession, folder: str, name: str = "end-of-inpu
 
 def delivered_file_order(files: DataFrame) -> DataFrame:
     """Delivered files with ``file_seq``, their position in delivery order
-    (modified_at, path, file_id).  The window runs over the files table."""
-    return files.withColumn(
-        "file_seq", F.row_number().over(Window.orderBy("modified_at", "path", "file_id"))
-    )
+    (modified_at, path, file_id), ranked over the files table."""
+    ranked = rank_over_all(files, ["modified_at", "path", "file_id"], "file_seq")
+    return ranked.withColumn("file_seq", F.col("file_seq").cast("int"))
 
 
 def stage_text_files(lines: DataFrame, files: DataFrame, staging: str) -> dict[int, int]:

@@ -162,3 +162,18 @@ def test_null_fields_are_ignored(spark):
     df = reports_df(spark, rows)
     assert multiset(acc.accidents(df)) == {}
     assert multiset(acc.accidents_arrival_order(df)) == {}
+
+
+def test_expand_copies_in_blocks(spark):
+    counted = spark.createDataFrame([(1, 10), (2, 3), (3, 1)], "k int, copies long")
+    rows = acc.expand_copies(counted, block=4).collect()
+    assert sorted(r.k for r in rows) == [1] * 10 + [2] * 3 + [3]
+
+
+def test_flooding_unit_alerts_without_expanding_the_flood(spark):
+    # A made-up faulty unit repeating one report 50 times at one second.
+    rows = [stop_row(12, 5, 700)] * 50 + [stop_row(12, 6, 700)]
+    df = reports_df(spark, rows)
+    counts = {tuple(r)[:7]: r.copies for r in acc.accident_counts(df).collect()}
+    assert counts == {(5, 5, 12, 0, 0, 0, 700): 47, (5, 6, 12, 0, 0, 0, 700): 1}
+    assert acc.accidents(df).count() == 48

@@ -83,3 +83,11 @@ def test_global_sequence_with_constant_key(spark, table):
     w = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
     want = {r.arrival: r.newest for r in table.select("arrival", F.max("t").over(w).alias("newest")).collect()}
     assert got == want
+
+
+def test_rank_over_all_splits_a_large_table(spark):
+    from roadwatch.operators.sequence import rank_over_all
+
+    df = spark.range(0, 500).selectExpr("id", "(id * 7919) % 500 as v")
+    ranked = rank_over_all(df, ["v", "id"], "pos", chunk_rows=40).collect()
+    assert sorted((r.v, r.pos) for r in ranked) == [(v, v + 1) for v in range(500)]
