@@ -53,13 +53,18 @@ LANDED_LINE_SCHEMA = T.StructType(
 LINE_ORDER = ("file_time", "path", "file_id", "line_no", "line_id")
 
 
-def read_report_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed reports landing as Parquet files anywhere under ``folder``."""
-    return (
-        spark.readStream.schema(DELIVERED_REPORT_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .parquet(folder)
-    )
+def read_report_stream(spark: SparkSession, folder: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed reports landing as Parquet files anywhere under ``folder``.
+
+    ``max_files_per_trigger`` bounds each micro-batch (and with it the rows
+    of one vehicle that the accident reporter handles in one task); use it
+    when files land in delivery order, since a micro-batch takes the oldest
+    files first."""
+    reader = spark.readStream.schema(DELIVERED_REPORT_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(folder)
 
 
 def read_line_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,12 +107,13 @@ class Running:
 
 class _StreamJob:
     def __init__(self, spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
-                 lateness: str = DEFAULT_LATENESS):
+                 lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None):
         self.spark = spark
         self.source = source
         self.output_dir = output_dir
         self.checkpoint_dir = checkpoint_dir
         self.lateness = lateness
+        self.max_files_per_trigger = max_files_per_trigger
 
     def _reports(self) -> tuple[DataFrame, tuple[str, ...]]:
         raise NotImplementedError
@@ -141,7 +147,7 @@ class ReportStreamJob(_StreamJob):
     """The job on typed reports landing as Parquet files."""
 
     def _reports(self):
-        return read_report_stream(self.spark, self.source), ("arrival",)
+        return read_report_stream(self.spark, self.source, self.max_files_per_trigger), ("arrival",)
 
 
 class LineStreamJob(_StreamJob):
