@@ -123,3 +123,31 @@ def test_text_files_stream_equals_batch_job_on_lines(spark, scratch):
     assert sorted(r.line for r in spark.read.parquet(os.path.join(scratch, "quarantine")).collect()) == sorted(
         ["Time,VID,Spd,XWay,Lane,Dir,Seg,Pos", "0,1,50.5,0,1,0,10,52800", "", "990,3,0,0,1,0,26,139158\r"]
     )
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_stream_accidents_equal_batch_on_random_feeds(spark, scratch, seed):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    arrival = 0
+    for vid in range(4):
+        t = 0
+        for _ in range(rnd.randint(8, 20)):
+            pos = rnd.choice([100, 100, 100, 200])
+            rows.append([t, vid, rnd.choice([0, 5]), 0, 1, vid % 2, 1, pos])
+            t += rnd.choice([0, 30, 30, 60])
+    rnd.shuffle(rows)
+    data = []
+    for r in rows:
+        arrival += 1
+        data.append(tuple(r) + (arrival, arrival * 4 // len(rows)))
+    reports = spark.createDataFrame(data, DELIVERED_REPORT_SCHEMA)
+    source = ReportReplay(reports, os.path.join(scratch, "replay"))
+    out = os.path.join(scratch, "alerts")
+    running = Running([start_query(sd.stream_accidents(read_report_stream(spark, source.landing)),
+                                   "parquet", out, os.path.join(scratch, "cp"))])
+    source.run(running.process_available)
+    running.stop()
+    assert _lines(spark.read.parquet(out)) == _lines(acc.accidents_arrival_order(reports))
