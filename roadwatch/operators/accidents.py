@@ -77,7 +77,11 @@ def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
 
 
 def accident_counts(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Event-order alerts, one row per distinct alert with its ``copies``."""
+    """Event-order alerts in counted form: rows of the seven alert columns
+    with ``copies``.  One alert may appear on more than one row (a window
+    inside a group of identical reports and one across groups can give the
+    same row); consumers sum ``copies``, which is why no extra shuffle
+    merges them here."""
     distinct = distinct_reports(reports)
     lookback = RUN_LENGTH - 1
     # Windows inside one group of identical reports: copies - 3 of them.
@@ -104,9 +108,7 @@ def accident_counts(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
         "vid", "xway", F.col(f"{first}.seg").alias("seg"), "dir", "pos",
         F.lit(1).cast("long").alias("copies"),
     )
-    return inside.unionByName(across).groupBy(*ACCIDENT_COLUMNS).agg(
-        F.sum("copies").alias("copies")
-    )
+    return inside.unionByName(across)
 
 
 def expand_copies(counted: DataFrame, copies: str = "copies", block: int = EXPAND_BLOCK) -> DataFrame:

@@ -1,5 +1,7 @@
 """Detector semantics on small hand-built inputs with hand-derived results."""
 
+from collections import Counter
+
 import pytest
 
 from roadwatch.operators import accidents as acc
@@ -174,6 +176,8 @@ def test_flooding_unit_alerts_without_expanding_the_flood(spark):
     # A made-up faulty unit repeating one report 50 times at one second.
     rows = [stop_row(12, 5, 700)] * 50 + [stop_row(12, 6, 700)]
     df = reports_df(spark, rows)
-    counts = {tuple(r)[:7]: r.copies for r in acc.accident_counts(df).collect()}
+    counts = Counter()
+    for r in acc.accident_counts(df).collect():
+        counts[tuple(r)[:7]] += r.copies
     assert counts == {(5, 5, 12, 0, 0, 0, 700): 47, (5, 6, 12, 0, 0, 0, 700): 1}
     assert acc.accidents(df).count() == 48
