@@ -85,19 +85,23 @@ def stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reports on the results ---------------------------------------------------
 
 def accidents_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident alerts and distinct alerted vehicles per highway, direction and segment."""
     return summaries.accidents_per_segment(acc.accident_counts(_reports(spark, tables_dir)))
 
 
 def top_accident_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten segments (per highway and direction) with the most accident alerts."""
     per_segment = summaries.accidents_per_segment(acc.accident_counts(_reports(spark, tables_dir)))
     return summaries.top_accident_segments(per_segment)
 
 
 def speed_fines_per_segment_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed fines, fined vehicles and top speed per highway, direction, segment and hour."""
     return summaries.speed_fines_per_segment_hour(detectors.speed_fines(_reports(spark, tables_dir)))
 
 
 def fines_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle: speed fines, average-speed fines and accident alerts."""
     reports = _reports(spark, tables_dir)
     return summaries.fines_per_vehicle(
         detectors.speed_fines(reports),
@@ -107,10 +111,12 @@ def fines_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete zone passes and fined passes per highway, direction and hour."""
     return summaries.zone_pass_counts(detectors.zone_passes(_reports(spark, tables_dir)))
 
 
 def accident_order_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert rows whose count differs between event-time and arrival order."""
     reports = _reports(spark, tables_dir)
     return summaries.accident_order_disagreement(
         acc.accident_counts(reports), acc.accidents_arrival_order(reports)
@@ -118,32 +124,39 @@ def accident_order_disagreement(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_distinct_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per highway, direction and hour (HyperLogLog++)."""
     return summaries.approx_distinct_vehicles(_reports(spark, tables_dir))
 
 
 def approx_zone_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of mean speed over complete zone passes."""
     return summaries.approx_zone_speed_quantiles(detectors.zone_passes(_reports(spark, tables_dir)))
 
 
 # -- audits -------------------------------------------------------------------
 
 def report_range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports breaking the documented value ranges, one row per broken rule."""
     return audits.report_range_audit(_reports(spark, tables_dir))
 
 
 def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports delivered more than once with all eight fields equal."""
     return audits.duplicate_reports(_reports(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery batch: how far reports trail the newest time already delivered."""
     return audits.late_arrivals(_reports(spark, tables_dir))
 
 
 def time_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports arriving with an earlier time than their key's previous report."""
     return audits.time_regressions(_reports(spark, tables_dir))
 
 
 def overreporting_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sending more than one report for the same second."""
     return audits.overreporting_vehicles(_reports(spark, tables_dir))
 
 
@@ -218,6 +231,7 @@ def _written(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def speed_fines_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write speedfines.csv (headerless, replacing an earlier one); returns its lines."""
     out = work_folder(spark, "speed-fines-csv")
     fines = detectors.speed_fines(_reports(spark, tables_dir))
     csv_sink.write_lines(csv_sink.speed_fine_lines(fines), out, SPEED_FINES_FILE)
@@ -225,6 +239,7 @@ def speed_fines_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def average_speed_fines_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write avgspeedfines.csv (headerless, replacing an earlier one); returns its lines."""
     out = work_folder(spark, "average-speed-fines-csv")
     fines = detectors.average_speed_fines(_reports(spark, tables_dir))
     csv_sink.write_lines(csv_sink.average_speed_fine_lines(fines), out, AVERAGE_SPEED_FINES_FILE)
@@ -232,6 +247,7 @@ def average_speed_fines_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accidents_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write accidents.csv (headerless, replacing an earlier one); returns its lines."""
     out = work_folder(spark, "accidents-csv")
     alerts = acc.accidents(_reports(spark, tables_dir))
     csv_sink.write_lines(csv_sink.accident_lines(alerts), out, ACCIDENTS_FILE)
