@@ -41,6 +41,11 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_ROWS = 2_000_000
 DEFAULT_SAMPLE_PER_CHUNK = 64
 _SAMPLE_SEED = 17
+# The per-chunk tables are broadcast when they are known to stay under these
+# row counts (checked on the counts of hot keys and of their rows); beyond
+# that the joins are left to the planner.
+MAX_BROADCAST_HOT_KEYS = 200_000
+MAX_BROADCAST_CHUNKS = 400_000
 
 CHUNK = "_chunk"
 _BOUNDS = "_bounds"
@@ -86,8 +91,10 @@ class KeyedSequence:
     from it by aggregation or filtering: per-key counts can only shrink, so
     the raw counts are a safe bound, and reading three or four raw columns
     is cheaper than computing ``df`` twice.  Whether any key is hot is
-    decided up front by a small query (one row at most comes back); without
-    hot keys the plan is the plain window plan with no chunk bookkeeping.
+    decided up front by a small query (one row comes back: the number of hot
+    keys and of their rows); without hot keys the plan is the plain window
+    plan with no chunk bookkeeping.  Those two numbers bound the per-chunk
+    tables, which are broadcast when the bound is small enough.
     """
 
     def __init__(
@@ -110,15 +117,20 @@ class KeyedSequence:
         self.chunk_rows = int(chunk_rows)
         self.sample_per_chunk = max(1, int(sample_per_chunk))
         source = df if source is None else source
-        hot = (
+        counts = (
             source.groupBy(*self.keys)
             .agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > self.chunk_rows)
-            .select(*self.keys)
         )
-        self.split = len(hot.limit(1).collect()) > 0
+        hot_keys, hot_rows = counts.agg(F.count(F.lit(1)), F.sum("_n")).first()
+        self.split = hot_keys > 0
+        # Chunks of all hot keys: about hot_rows / chunk_rows, plus slack for
+        # uneven sampled boundaries.
+        chunks = 2 * ((hot_rows or 0) // self.chunk_rows + hot_keys)
+        self.broadcast_bounds = hot_keys <= MAX_BROADCAST_HOT_KEYS
+        self.broadcast_chunks = chunks <= MAX_BROADCAST_CHUNKS
         if self.split:
-            self.df = self._assign_chunks(df, source, hot)
+            self.df = self._assign_chunks(df, source, counts.select(*self.keys))
         else:
             self.df = df.withColumn(CHUNK, F.lit(0)).withColumn(_BOUNDS, F.lit(None))
 
@@ -140,6 +152,8 @@ class KeyedSequence:
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(bucket)).alias(_BOUNDS))
         )
+        if self.broadcast_bounds:
+            bounds = F.broadcast(bounds)
         return (
             df.join(bounds, keys, "left")
             .withColumn(CHUNK, _chunk_index(F.col(_BOUNDS), F.col(bucket)))
@@ -184,6 +198,8 @@ class KeyedSequence:
             CHUNK,
             F.slice(before, F.greatest(F.size(before) - k + 1, F.lit(1)), k).alias("_carry"),
         )
+        if self.broadcast_chunks:
+            carry = F.broadcast(carry)
         joined = base.join(carry, [*self.keys, CHUNK], "left")
         carried = F.transform(F.col("_carry"), lambda e: e["v"])
         previous = []
@@ -225,6 +241,8 @@ class KeyedSequence:
             .over(self._chunk_window().rowsBetween(Window.unboundedPreceding, -1))
             .alias("_off"),
         )
+        if self.broadcast_chunks:
+            offsets = F.broadcast(offsets)
         joined = base.join(offsets, [*self.keys, CHUNK], "left")
         if how == "sum":
             combined = F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_off"), F.lit(0))
@@ -245,6 +263,7 @@ class KeyedSequence:
         out.keys, out.order, out.bucket = self.keys, self.order, self.bucket
         out.chunk_rows, out.sample_per_chunk = self.chunk_rows, self.sample_per_chunk
         out.split = self.split
+        out.broadcast_bounds, out.broadcast_chunks = self.broadcast_bounds, self.broadcast_chunks
         out.df = df
         return out
 

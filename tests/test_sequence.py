@@ -91,3 +91,18 @@ def test_rank_over_all_splits_a_large_table(spark):
     df = spark.range(0, 500).selectExpr("id", "(id * 7919) % 500 as v")
     ranked = rank_over_all(df, ["v", "id"], "pos", chunk_rows=40).collect()
     assert sorted((r.v, r.pos) for r in ranked) == [(v, v + 1) for v in range(500)]
+
+
+def test_chunk_tables_are_broadcast_without_adaptive_execution(spark, table):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        seq = KeyedSequence(table, ["k", "g"], ["arrival"], chunk_rows=50, sample_per_chunk=5)
+        out = seq.with_previous(["t"], 3).with_running("flag", "run_sum").result()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") >= 3
+        got = {r.arrival: (r.prev1.t if r.prev1 else None, r.run_sum) for r in out.collect()}
+        want = {a: (v[0], v[3]) for a, v in _brute(table).items()}
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
