@@ -51,6 +51,18 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
+def _replace(spark: SparkSession, source, target) -> None:
+    """Rename ``source`` onto ``target``, replacing an earlier file there in
+    one step (Hadoop's overwriting rename)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    rename_option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    context.rename(source, target, options)
+
+
 def write_lines(lines: DataFrame, output_dir: str, name: str, single_file: bool = False) -> str:
     """Write a one-column ``line`` DataFrame as the headerless result ``name``
     in ``output_dir``, replacing an earlier one.  Returns the written path."""
@@ -66,12 +78,12 @@ def write_lines(lines: DataFrame, output_dir: str, name: str, single_file: bool
         s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")
     ]
     target_path = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(target_path):
-        fs.delete(target_path, True)
     if parts:
-        fs.rename(parts[0], target_path)
+        _replace(spark, parts[0], target_path)
     else:
-        fs.create(target_path, True).close()
+        empty = jvm.org.apache.hadoop.fs.Path(staging, "empty")
+        fs.create(empty, True).close()
+        _replace(spark, empty, target_path)
     fs.delete(staging_path, True)
     return target
 
