@@ -76,10 +76,10 @@ class IncrementalIngest:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
-            accepted_reports(classified).write.mode("overwrite").parquet(
+            accepted_reports(classified).write.mode("errorifexists").parquet(
                 os.path.join(self.typed_path, f"run={run_id}")
             )
-            rejected_lines(classified).write.mode("overwrite").parquet(
+            rejected_lines(classified).write.mode("errorifexists").parquet(
                 os.path.join(self.quarantine_path, f"run={run_id}")
             )
         finally:
