@@ -39,7 +39,8 @@ class TextLineStream:
     """Number the lines of landed text files as they arrive."""
 
     def __init__(self, spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS):
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS, max_files_per_trigger: int | None = None):
+        self.max_files_per_trigger = max_files_per_trigger
         self.spark = spark
         self.source = source
         self.output_dir = output_dir
@@ -89,12 +90,12 @@ class TextLineStream:
     def start(self, once: bool = False) -> Running:
         fs, lines = _fs(self.spark, self.lines_dir)
         fs.mkdirs(lines)
-        stream = (
-            self.spark.readStream.option("lineSep", "\n")
-            .option("recursiveFileLookup", "true")
-            .text(self.source)
-            .select("value", "_metadata")
-        )
+        reader = self.spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+        if self.max_files_per_trigger:
+            # Files are taken oldest first, so bounded micro-batches keep
+            # delivery order.
+            reader = reader.option("maxFilesPerTrigger", int(self.max_files_per_trigger))
+        stream = reader.text(self.source).select("value", "_metadata")
         writer = stream.writeStream.foreachBatch(self._write_batch).option(
             "checkpointLocation", self.checkpoint_dir
         )

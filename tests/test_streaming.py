@@ -151,3 +151,26 @@ def test_stream_accidents_equal_batch_on_random_feeds(spark, scratch, seed):
     source.run(running.process_available)
     running.stop()
     assert _lines(spark.read.parquet(out)) == _lines(acc.accidents_arrival_order(reports))
+
+
+def test_text_stream_numbers_files_like_the_batch_reader(spark, scratch):
+    from roadwatch.sources.delivered import read_delivered_lines
+    from roadwatch.streaming.text_lines import TextLineStream
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up delivered files for the test, dated in delivery order.
+    for i, (name, text) in enumerate([("b.csv", "1,2\n3,4\n"), ("a.csv", "x\n\ny\n")]):
+        path = os.path.join(landing, name)
+        with open(path, "w", newline="") as fh:
+            fh.write(text)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = TextLineStream(spark, landing, os.path.join(scratch, "delivered"), os.path.join(scratch, "cp"),
+                            max_files_per_trigger=1)
+    running = stream.start()
+    running.process_available()
+    running.stop()
+    got = sorted((r.file_id, r.line_no, r.line) for r in spark.read.parquet(stream.lines_dir).collect())
+    want = sorted((r.file_id, r.line_no, r.line) for r in read_delivered_lines(spark, landing).collect())
+    assert got == want
+    assert got[0] == (1, 1, "1,2")
