@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators.reports import clean_reports
-from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, KeyedSequence
+from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, HotKeys, KeyedSequence
 from roadwatch.schema import ACCIDENT_COLUMNS, REPORT_FIELDS, VEHICLE_KEY
 
 RUN_LENGTH = 4
@@ -41,18 +41,21 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def _ordered(distinct: DataFrame, chunk_rows: int, source: DataFrame) -> KeyedSequence:
-    return KeyedSequence(distinct, VEHICLE_KEY, list(EVENT_ORDER), chunk_rows=chunk_rows, source=source)
+def _ordered(distinct: DataFrame, chunk_rows: int, source: DataFrame,
+             hot: HotKeys | None) -> KeyedSequence:
+    return KeyedSequence(distinct, VEHICLE_KEY, list(EVENT_ORDER), chunk_rows=chunk_rows,
+                         source=source, hot=hot)
 
 
 def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                 run_length: int = RUN_LENGTH) -> DataFrame:
+                 run_length: int = RUN_LENGTH, hot: HotKeys | None = None) -> DataFrame:
     """Stretches of at least ``run_length`` consecutive reports at one position.
 
     Columns: vid, xway, dir, pos, seg (first report's), start_time, end_time,
     reports (repeats counted), alerts (= reports - run_length + 1).
     """
-    seq = _ordered(distinct_reports(reports), chunk_rows, clean_reports(reports)).with_previous(["pos"], 1)
+    seq = _ordered(distinct_reports(reports), chunk_rows, clean_reports(reports), hot)
+    seq = seq.with_previous(["pos"], 1)
     starts = (F.col("prev1").isNull() | (F.col("prev1.pos") != F.col("pos"))).cast("int")
     cells = seq.with_running(starts, "_run").result()
     first = F.min(F.struct(*[F.col(c) for c in EVENT_ORDER]))
@@ -76,7 +79,8 @@ def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     )
 
 
-def accident_counts(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def accident_counts(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                    hot: HotKeys | None = None) -> DataFrame:
     """Event-order alerts in counted form: rows of the seven alert columns
     with ``copies``.  One alert may appear on more than one row (a window
     inside a group of identical reports and one across groups can give the
@@ -96,7 +100,7 @@ def accident_counts(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
     ).drop("copies")
     seq = KeyedSequence(
         capped, VEHICLE_KEY, [*EVENT_ORDER, "_copy"], chunk_rows=chunk_rows,
-        source=clean_reports(reports),
+        source=clean_reports(reports), hot=hot,
     ).with_previous(["time", "pos", "seg"], lookback)
     rows = seq.result()
     same = F.lit(True)
@@ -124,18 +128,20 @@ def expand_copies(counted: DataFrame, copies: str = "copies", block: int = EXPAN
     ).select(*cols)
 
 
-def accidents(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def accidents(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+              hot: HotKeys | None = None) -> DataFrame:
     """Event-order alerts: time1, time2, vid, xway, seg, dir, pos, one row per alert."""
-    return expand_copies(accident_counts(reports, chunk_rows)).select(*ACCIDENT_COLUMNS)
+    return expand_copies(accident_counts(reports, chunk_rows, hot)).select(*ACCIDENT_COLUMNS)
 
 
-def accidents_arrival_order(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def accidents_arrival_order(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                            hot: HotKeys | None = None) -> DataFrame:
     """Alerts over windows of four in delivery order (the ``arrival`` column)."""
     lookback = RUN_LENGTH - 1
     fields = ["time", "spd", "lane", "seg", "pos"]
     clean = clean_reports(reports).select(*REPORT_FIELDS, "arrival")
     rows = (
-        KeyedSequence(clean, VEHICLE_KEY, ["arrival"], chunk_rows=chunk_rows)
+        KeyedSequence(clean, VEHICLE_KEY, ["arrival"], chunk_rows=chunk_rows, hot=hot)
         .with_previous(fields, lookback)
         .result()
     )

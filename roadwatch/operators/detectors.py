@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators.reports import clean_reports
-from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS
+from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, HotKeys
 from roadwatch.operators.sessions import number_sessions, sessions
 from roadwatch.schema import (
     AVERAGE_SPEED_FINE_COLUMNS,
@@ -64,6 +64,7 @@ def zone_passes(
     zone: tuple[int, int] = ZONE,
     gap: int = SESSION_GAP,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per session of a vehicle inside the zone.
 
@@ -71,7 +72,7 @@ def zone_passes(
     avg_spd, time1, time2.  Sessions form after the zone filter.
     """
     inside = zone_reports(reports, zone).select(*REPORT_FIELDS)
-    figures = _pass_times(sessions(inside, gap, VEHICLE_KEY, chunk_rows))
+    figures = _pass_times(sessions(inside, gap, VEHICLE_KEY, chunk_rows, hot))
     return figures.select(
         "vid", "xway", "dir", "start_time", "end_time", "reports", "segments",
         "avg_spd", "time1", "time2",
@@ -84,13 +85,14 @@ def average_speed_fines(
     zone: tuple[int, int] = ZONE,
     gap: int = SESSION_GAP,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One fine per zone session that saw every zone segment with mean speed >= limit.
 
     Columns: time1, time2, vid, xway, dir, avg_spd.  Touching both ends is
     not enough: all segments of the zone must report.
     """
-    return fined_passes(zone_passes(reports, zone, gap, chunk_rows), limit, zone).select(
+    return fined_passes(zone_passes(reports, zone, gap, chunk_rows, hot), limit, zone).select(
         *AVERAGE_SPEED_FINE_COLUMNS
     )
 

@@ -78,6 +78,36 @@ def _chunk_index(bounds: Column, value: Column) -> Column:
     return F.when(bounds.isNull(), F.lit(0)).otherwise(expr)
 
 
+class HotKeys:
+    """The keys of ``source`` with more than ``chunk_rows`` rows, found once.
+
+    One small query: per-key counts (a partial aggregation) filtered to the
+    hot keys, of which one row comes back (how many hot keys, how many rows
+    they hold).  A job that runs several ordered operators over tables
+    derived from one source can find its hot keys once and pass them to
+    each :class:`KeyedSequence`: derived tables never hold more rows per key
+    than their source.
+    """
+
+    def __init__(self, source: DataFrame, keys: Sequence[str],
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS):
+        self.source = source
+        self.keys = list(keys)
+        self.chunk_rows = int(chunk_rows)
+        counts = (
+            source.groupBy(*self.keys)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > self.chunk_rows)
+        )
+        n_keys, n_rows = counts.agg(F.count(F.lit(1)), F.sum("_n")).first()
+        self.table = counts.select(*self.keys)
+        self.n_keys = int(n_keys)
+        self.n_rows = int(n_rows or 0)
+
+    def fits(self, keys: Sequence[str], chunk_rows: int) -> bool:
+        return list(keys) == self.keys and int(chunk_rows) == self.chunk_rows
+
+
 class KeyedSequence:
     """Rows of each key in a total order, split into bounded chunks.
 
@@ -87,7 +117,8 @@ class KeyedSequence:
     cut on (default: the first order column).
 
     ``source`` is the table hot keys are judged and chunk boundaries sampled
-    on; it defaults to ``df``.  Pass the raw table when ``df`` is derived
+    on; it defaults to ``df``, and ``hot`` (a :class:`HotKeys` with the same
+    keys and chunk size) replaces both.  Pass the raw table when ``df`` is derived
     from it by aggregation or filtering: per-key counts can only shrink, so
     the raw counts are a safe bound, and reading three or four raw columns
     is cheaper than computing ``df`` twice.  Whether any key is hot is
@@ -106,6 +137,7 @@ class KeyedSequence:
         chunk_rows: int = DEFAULT_CHUNK_ROWS,
         sample_per_chunk: int = DEFAULT_SAMPLE_PER_CHUNK,
         source: DataFrame | None = None,
+        hot: HotKeys | None = None,
     ):
         if not keys:
             raise ValueError("a keyed sequence needs at least one key column")
@@ -116,21 +148,16 @@ class KeyedSequence:
             raise ValueError("the bucket column must lead the order")
         self.chunk_rows = int(chunk_rows)
         self.sample_per_chunk = max(1, int(sample_per_chunk))
-        source = df if source is None else source
-        counts = (
-            source.groupBy(*self.keys)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > self.chunk_rows)
-        )
-        hot_keys, hot_rows = counts.agg(F.count(F.lit(1)), F.sum("_n")).first()
-        self.split = hot_keys > 0
-        # Chunks of all hot keys: about hot_rows / chunk_rows, plus slack for
+        if hot is None or not hot.fits(self.keys, self.chunk_rows):
+            hot = HotKeys(df if source is None else source, self.keys, self.chunk_rows)
+        self.split = hot.n_keys > 0
+        # Chunks of all hot keys: about hot rows / chunk_rows, plus slack for
         # uneven sampled boundaries.
-        chunks = 2 * ((hot_rows or 0) // self.chunk_rows + hot_keys)
-        self.broadcast_bounds = hot_keys <= MAX_BROADCAST_HOT_KEYS
+        chunks = 2 * (hot.n_rows // self.chunk_rows + hot.n_keys)
+        self.broadcast_bounds = hot.n_keys <= MAX_BROADCAST_HOT_KEYS
         self.broadcast_chunks = chunks <= MAX_BROADCAST_CHUNKS
         if self.split:
-            self.df = self._assign_chunks(df, source, counts.select(*self.keys))
+            self.df = self._assign_chunks(df, hot.source, hot.table)
         else:
             self.df = df.withColumn(CHUNK, F.lit(0)).withColumn(_BOUNDS, F.lit(None))
 

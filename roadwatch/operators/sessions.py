@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, KeyedSequence
+from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, HotKeys, KeyedSequence
 from roadwatch.schema import VEHICLE_KEY
 
 SESSION = "session"
@@ -26,6 +26,7 @@ def number_sessions(
     gap: int,
     keys: Sequence[str] = VEHICLE_KEY,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Per (key, time, seg) cells with a ``session`` number per key.
 
@@ -39,7 +40,7 @@ def number_sessions(
     cells = reports.groupBy(*keys, "time", "seg").agg(
         F.count(F.lit(1)).alias("n"), F.sum("spd").alias("spd_sum")
     )
-    seq = KeyedSequence(cells, keys, ["time", "seg"], chunk_rows=chunk_rows, source=reports)
+    seq = KeyedSequence(cells, keys, ["time", "seg"], chunk_rows=chunk_rows, source=reports, hot=hot)
     seq = seq.with_previous(["time"], 1)
     starts = (
         F.col("prev1").isNull() | (F.col("time") - F.col("prev1.time") > F.lit(gap))
@@ -73,7 +74,8 @@ def sessions(
     gap: int = 31,
     keys: Sequence[str] = VEHICLE_KEY,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Gap sessions of clean reports with their figures (internal columns
     ``_first52`` etc. are kept for the zone control)."""
-    return session_figures(number_sessions(reports, gap, keys, chunk_rows), keys)
+    return session_figures(number_sessions(reports, gap, keys, chunk_rows, hot), keys)

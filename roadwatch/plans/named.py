@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from roadwatch.functions.parsing import reject_reason
 from roadwatch.operators import accidents as acc
 from roadwatch.operators import audits, detectors, summaries
+from roadwatch.operators.reports import clean_reports
+from roadwatch.operators.sequence import HotKeys
 from roadwatch.plans import jobs
 from roadwatch.schema import (
     ACCIDENTS_FILE,
     AVERAGE_SPEED_FINES_FILE,
     SPEED_FINES_FILE,
+    VEHICLE_KEY,
 )
 from roadwatch.session import work_folder
 from roadwatch.sources import csv_sink, ingest, tables
@@ -103,10 +106,11 @@ def speed_fines_per_segment_hour(spark: SparkSession, tables_dir: str) -> DataFr
 def fines_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: speed fines, average-speed fines and accident alerts."""
     reports = _reports(spark, tables_dir)
+    hot = HotKeys(clean_reports(reports), VEHICLE_KEY)
     return summaries.fines_per_vehicle(
         detectors.speed_fines(reports),
-        detectors.average_speed_fines(reports),
-        acc.accident_counts(reports),
+        detectors.average_speed_fines(reports, hot=hot),
+        acc.accident_counts(reports, hot=hot),
     )
 
 
@@ -118,8 +122,9 @@ def zone_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accident_order_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert rows whose count differs between event-time and arrival order."""
     reports = _reports(spark, tables_dir)
+    hot = HotKeys(clean_reports(reports), VEHICLE_KEY)
     return summaries.accident_order_disagreement(
-        acc.accident_counts(reports), acc.accidents_arrival_order(reports)
+        acc.accident_counts(reports, hot=hot), acc.accidents_arrival_order(reports, hot=hot)
     )
 
 

@@ -9,14 +9,25 @@ import duckdb
 import pytest
 
 from roadwatch.operators import accidents as acc
-from roadwatch.operators import audits, detectors
+from roadwatch.operators import audits, detectors, summaries
+from roadwatch.operators.reports import clean_reports
+from roadwatch.operators.sequence import HotKeys
+from roadwatch.schema import VEHICLE_KEY
 from roadwatch.sources import tables
 from roadwatch.sources.arrival import arrival_sequence
 from roadwatch.sqltext import sql_for
 
 CHUNK = 64
 
+def _shared(reports):
+    return HotKeys(clean_reports(reports), VEHICLE_KEY, CHUNK)
+
+
 CASES = {
+    "average_speed_fines": lambda r, l, f: detectors.average_speed_fines(r, chunk_rows=CHUNK, hot=_shared(r)),
+    "accident_order_disagreement": lambda r, l, f: summaries.accident_order_disagreement(
+        acc.accident_counts(r, CHUNK, _shared(r)), acc.accidents_arrival_order(r, CHUNK, _shared(r))
+    ),
     "zone_passes": lambda r, l, f: detectors.zone_passes(r, chunk_rows=CHUNK),
     "vehicle_sessions": lambda r, l, f: detectors.vehicle_sessions(r, chunk_rows=CHUNK),
     "accidents": lambda r, l, f: acc.accidents(r, CHUNK),
