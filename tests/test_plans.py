@@ -53,3 +53,21 @@ def test_scale_conf_sizes_partitions_to_the_input():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
     assert conf["spark.sql.files.maxPartitionBytes"] == "256m"
+
+
+def _final_shuffles(df):
+    import re
+
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|RoundRobinPartitioning|SinglePartition)", final))
+
+
+def test_zone_control_shuffles_twice(spark, small_tables):
+    # Once by (vehicle, second, segment) after map-side combine, once by vehicle.
+    assert _final_shuffles(detectors.average_speed_fines(tables.position_reports(spark, small_tables))) == 2
+
+
+def test_arrival_order_accidents_shuffle_once(spark, small_tables):
+    assert _final_shuffles(acc.accidents_arrival_order(tables.position_reports(spark, small_tables))) == 1
