@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, packing
+from roadwatch.llm import bpe, packing, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,9 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces with their places in 1024-token training sequences."""
     return packing.pack_documents(table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
