@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, packing, simhash
+from roadwatch.llm import bpe, packing, quality, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return quality.judge(docs).select("doc_id", *quality.MEASURES, "base_failed", "kept")
