@@ -82,7 +82,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda seen, at: F.struct(at.alias("last"), (seen["total"] + F.least(F.lit(3), at - seen["last"])).alias("total")),
         lambda seen: seen["total"],
     )
-    return repeated.select(*kept, *MEASURES[:-1], covered.alias("n_repeat_words"))
+    # Always true, but the planner does not know: it would copy the steps above into
+    # a later filter on the measures and run them once per word.
+    as_planned = F.monotonically_increasing_id() >= 0
+    return repeated.select(*kept, *MEASURES[:-1], F.when(as_planned, covered).alias("n_repeat_words"))
 
 
 def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
@@ -132,3 +135,9 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text") -> DataFram
     kept = ~base_failed() & F.col("_depleted").isNull()
     columns = [measured[f"`{c}`"] for c in measured.columns if c not in ("base_failed", "kept", "_body_key")]
     return joined.select(*columns, base_failed().alias("base_failed"), kept.alias("kept"))
+
+
+def keep_good(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, unchanged."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), F.col(text).alias("text"))
+    return judge(rows, "host", "text").where("kept").select("row.*")

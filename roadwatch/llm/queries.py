@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, packing, quality, simhash
+from roadwatch.llm import bpe, packing, passages, quality, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return quality.judge(docs).select("doc_id", *quality.MEASURES, "base_failed", "kept")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.find_passages(table(spark, tables_dir, "documents"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.components import LINKS, connected_components, spanning_links
-from roadwatch.llm.frames import snapshot
+from roadwatch.llm.frames import sized_broadcast, snapshot
 from roadwatch.llm.groups import map_groups, split_groups
 
 SEED = 42
@@ -170,3 +170,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     named = distinct.join(components, distinct["id"] == components["node"], "left")
     named = named.select("fingerprint", F.coalesce("component", "id").alias("component_id"))
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def keep_one(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each near-duplicate component: that with the smallest id.  Rows without an id stay."""
+    found = snapshot(near_duplicates(docs, id_column, text, shingle_words, max_distance).where(F.col(id_column).isNotNull()))
+    others = found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
+    kept = docs.join(sized_broadcast(others), id_column, "left_anti").select(*docs.columns)
+    if found.groupBy(id_column).count().where("count > 1").isEmpty():
+        return kept
+    return kept.where(F.col(id_column).isNotNull()).dropDuplicates([id_column]).unionAll(kept.where(F.col(id_column).isNull()))
