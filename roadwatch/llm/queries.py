@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, packing, passages, quality, simhash, url_filter
+from roadwatch.llm import bpe, packing, passages, quality, simhash, suffix_tree, url_filter
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,9 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
     pages = table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def score_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of every document; one in seven is held out of the model."""
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
+    return suffix_tree.score_documents(table(spark, tables_dir, "documents"), learn)
