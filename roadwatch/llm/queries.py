@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, packing, passages, quality, simhash, suffix_tree, url_filter
+from roadwatch.llm import bpe, embeddings, packing, passages, quality, simhash, suffix_tree, url_filter
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def score_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document; one in seven is held out of the model."""
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
     return suffix_tree.score_documents(table(spark, tables_dir, "documents"), learn)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, component and verdict of every embedding vector."""
+    return embeddings.link_vectors(table(spark, tables_dir, "embeddings"))
