@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, embeddings, packing, passages, quality, simhash, suffix_tree, url_filter
+from roadwatch.llm import bpe, embeddings, packing, passages, quality, simhash, suffix_tree, url_filter, warc
+from roadwatch.session import work_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +72,9 @@ def score_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, component and verdict of every embedding vector."""
     return embeddings.link_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives written, then normalised, in a new work folder."""
+    written = warc.write_archives(table(spark, tables_dir, "pages"), work_folder(spark, "archives"))
+    return warc.read_archives(warc.normalise_archives(written))
