@@ -44,18 +44,18 @@ def zone_reports(reports: DataFrame, zone: tuple[int, int] = ZONE) -> DataFrame:
 
 
 def _pass_times(figures: DataFrame) -> DataFrame:
-    """time1/time2 of a zone pass from its first and last times in 52 and 56.
+    """time1/time2 of a zone pass from its first and last times in the zone's end segments.
 
-    Eastbound (dir 0) takes the earliest report in 52 and the latest in 56;
-    westbound (dir 1) the latest in 52 and the earliest in 56; any other
+    Eastbound (dir 0) takes the earliest report in the low end and the latest in the high end;
+    westbound (dir 1) the latest in the low end and the earliest in the high end; any other
     direction the earliest in each.  Both are null when either end is missing.
     """
     dir_ = F.col("dir")
-    t52 = F.when(dir_ == 1, F.col("_last52")).otherwise(F.col("_first52"))
-    t56 = F.when(dir_ == 0, F.col("_last56")).otherwise(F.col("_first56"))
-    both = t52.isNotNull() & t56.isNotNull()
-    return figures.withColumn("time1", F.when(both, F.least(t52, t56))).withColumn(
-        "time2", F.when(both, F.greatest(t52, t56))
+    low = F.when(dir_ == 1, F.col("_last_low")).otherwise(F.col("_first_low"))
+    high = F.when(dir_ == 0, F.col("_last_high")).otherwise(F.col("_first_high"))
+    both = low.isNotNull() & high.isNotNull()
+    return figures.withColumn("time1", F.when(both, F.least(low, high))).withColumn(
+        "time2", F.when(both, F.greatest(low, high))
     )
 
 
@@ -72,7 +72,7 @@ def zone_passes(
     avg_spd, time1, time2.  Sessions form after the zone filter.
     """
     inside = zone_reports(reports, zone).select(*REPORT_FIELDS)
-    figures = _pass_times(sessions(inside, gap, VEHICLE_KEY, chunk_rows, hot))
+    figures = _pass_times(sessions(inside, gap, VEHICLE_KEY, chunk_rows, hot, zone))
     return figures.select(
         "vid", "xway", "dir", "start_time", "end_time", "reports", "segments",
         "avg_spd", "time1", "time2",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, HotKeys, KeyedSequence
@@ -49,7 +49,13 @@ def number_sessions(
     return seq.result().drop("prev1")
 
 
-def session_figures(cells: DataFrame, keys: Sequence[str] = VEHICLE_KEY) -> DataFrame:
+def end_times(ends: tuple[int, int]) -> list[Column]:
+    """First and last report times in the two end segments of a zone."""
+    times = [F.when(F.col("seg") == seg, F.col("time")) for seg in ends]
+    return [f(t).alias(f"_{name}_{end}") for end, t in zip(("low", "high"), times) for name, f in (("first", F.min), ("last", F.max))]
+
+
+def session_figures(cells: DataFrame, keys: Sequence[str] = VEHICLE_KEY, ends: tuple[int, int] = (52, 56)) -> DataFrame:
     """One row per session: bounds, size, coverage and mean speed.
 
     ``avg_spd`` is the plain mean of the reported speeds over all the
@@ -62,10 +68,7 @@ def session_figures(cells: DataFrame, keys: Sequence[str] = VEHICLE_KEY) -> Data
         F.sum("n").alias("reports"),
         F.count_distinct("seg").cast("int").alias("segments"),
         (F.sum("spd_sum") / F.sum("n")).alias("avg_spd"),
-        F.min(F.when(F.col("seg") == 52, F.col("time"))).alias("_first52"),
-        F.max(F.when(F.col("seg") == 52, F.col("time"))).alias("_last52"),
-        F.min(F.when(F.col("seg") == 56, F.col("time"))).alias("_first56"),
-        F.max(F.when(F.col("seg") == 56, F.col("time"))).alias("_last56"),
+        *end_times(ends),
     )
 
 
@@ -75,7 +78,9 @@ def sessions(
     keys: Sequence[str] = VEHICLE_KEY,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     hot: HotKeys | None = None,
+    ends: tuple[int, int] = (52, 56),
 ) -> DataFrame:
     """Gap sessions of clean reports with their figures (internal columns
-    ``_first52`` etc. are kept for the zone control)."""
-    return session_figures(number_sessions(reports, gap, keys, chunk_rows, hot), keys)
+    ``_first_low`` etc., the times in the segments ``ends``, are kept for the
+    zone control)."""
+    return session_figures(number_sessions(reports, gap, keys, chunk_rows, hot), keys, ends)

@@ -32,9 +32,10 @@ from roadwatch.operators.detectors import (
     _pass_times,
 )
 from roadwatch.operators.detectors import speed_fines as _speed_fines
-from roadwatch.operators.reports import clean_reports
+from roadwatch.operators.reports import clean_reports, complete
+from roadwatch.operators.sessions import end_times
 from roadwatch.schema import ACCIDENT_COLUMNS, AVERAGE_SPEED_FINE_COLUMNS, REPORT_FIELDS, VEHICLE_KEY
-from roadwatch.streaming.replay import END_VID, not_marker
+from roadwatch.streaming.replay import is_marker
 
 DEFAULT_LATENESS = "90 minutes"
 ZONE_PASS_COLUMNS = (
@@ -52,7 +53,7 @@ STATE_SCHEMA = T.StructType(
 
 def stream_speed_fines(reports: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
     """Speed fines, continuously: stateless, every repeat fined once."""
-    return not_marker(_speed_fines(reports, limit))
+    return _speed_fines(reports, limit)
 
 
 def stream_zone_passes(
@@ -69,8 +70,7 @@ def stream_zone_passes(
     """
     lo, hi = zone
     inside = (
-        clean_reports(reports)
-        .where(F.col("seg").between(lo, hi))
+        reports.where((complete() & F.col("seg").between(lo, hi)) | is_marker())
         .withColumn("ts", F.timestamp_seconds("time"))
         .withWatermark("ts", lateness)
     )
@@ -80,13 +80,10 @@ def stream_zone_passes(
         F.count(F.lit(1)).alias("reports"),
         F.size(F.collect_set("seg")).cast("int").alias("segments"),
         (F.sum("spd") / F.count(F.lit(1))).alias("avg_spd"),
-        F.min(F.when(F.col("seg") == 52, F.col("time"))).alias("_first52"),
-        F.max(F.when(F.col("seg") == 52, F.col("time"))).alias("_last52"),
-        F.min(F.when(F.col("seg") == 56, F.col("time"))).alias("_first56"),
-        F.max(F.when(F.col("seg") == 56, F.col("time"))).alias("_last56"),
+        *end_times(zone),
         # Dropping the marker must not be a filter on the grouping key: that
         # would be pushed below the watermark and the marker never seen.
-        F.max(F.col("vid") == F.lit(END_VID)).alias("_marker"),
+        F.max(is_marker()).alias("_marker"),
     )
     return _pass_times(figures).where(~F.col("_marker")).select(*ZONE_PASS_COLUMNS)
 
@@ -163,7 +160,6 @@ def stream_accidents(reports: DataFrame, order: Sequence[str] = ("arrival",)) ->
     micro-batch; micro-batches themselves arrive in delivery order.
     """
     rows = clean_reports(reports).select(*REPORT_FIELDS, *order)
-    alerts = rows.groupBy(*VEHICLE_KEY).applyInPandasWithState(
+    return rows.groupBy(*VEHICLE_KEY).applyInPandasWithState(
         _window_alerts(order), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return not_marker(alerts)

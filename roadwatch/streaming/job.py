@@ -39,7 +39,7 @@ from roadwatch.streaming.detectors import (
     stream_average_speed_fines,
     stream_speed_fines,
 )
-from roadwatch.streaming.replay import not_marker
+from roadwatch.streaming.replay import END_TIME
 
 LANDED_LINE_SCHEMA = T.StructType(
     list(REPORT_LINE_SCHEMA.fields)
@@ -53,6 +53,12 @@ LANDED_LINE_SCHEMA = T.StructType(
 LINE_ORDER = ("file_time", "path", "file_id", "line_no", "line_id")
 
 
+# Spark skips files dated this much before the newest one it has seen (7 days by
+# default).  Deliveries keep their own dates, so none may be skipped; Spark then
+# remembers the name of every file it has read.
+ANY_AGE = "36500d"
+
+
 def read_report_stream(spark: SparkSession, folder: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed reports landing as Parquet files anywhere under ``folder``.
@@ -61,19 +67,19 @@ def read_report_stream(spark: SparkSession, folder: str,
     of one vehicle that the accident reporter handles in one task); use it
     when files land in delivery order, since a micro-batch takes the oldest
     files first."""
-    reader = spark.readStream.schema(DELIVERED_REPORT_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(DELIVERED_REPORT_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def read_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+def read_line_stream(spark: SparkSession, folder: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered lines landing as Parquet files anywhere under ``folder``."""
-    return (
-        spark.readStream.schema(LANDED_LINE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(LANDED_LINE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(folder)
 
 
 def start_query(df: DataFrame, fmt: str, path: str, checkpoint: str, once: bool = False):
@@ -154,20 +160,26 @@ class LineStreamJob(_StreamJob):
     """The job on raw lines landing file by file, with a quarantine table."""
 
     def __init__(self, spark, source, output_dir, checkpoint_dir, quarantine_dir,
-                 lateness: str = "3 hours"):
-        super().__init__(spark, source, output_dir, checkpoint_dir, lateness)
+                 lateness: str = "3 hours", max_files_per_trigger: int | None = None):
+        super().__init__(spark, source, output_dir, checkpoint_dir, lateness, max_files_per_trigger)
         self.quarantine_dir = quarantine_dir
 
     def _classified(self) -> DataFrame:
-        return classify_lines(read_line_stream(self.spark, self.source))
+        return classify_lines(read_line_stream(self.spark, self.source, self.max_files_per_trigger))
 
     def _reports(self):
-        stamped = self._classified().withColumn("file_time", F.unix_micros("modified_at"))
+        # A record without a line is the end-of-input marker.
+        ended = F.col("line").isNull()
+        stamped = self._classified().withColumns({
+            "file_time": F.unix_micros("modified_at"),
+            "reason": F.when(~ended, F.col("reason")),
+            "time": F.when(ended, F.lit(END_TIME)).otherwise(F.col("time")),
+        })
         return accepted_reports(stamped, LINE_ORDER), LINE_ORDER
 
     def _extra_queries(self, once: bool):
         return [
-            start_query(rejected_lines(self._classified()), "parquet", self.quarantine_dir,
+            start_query(rejected_lines(self._classified().where("line is not null")), "parquet", self.quarantine_dir,
                         os.path.join(self.checkpoint_dir, "quarantine"), once)
         ]
 
@@ -185,7 +197,7 @@ class LineIngestStream:
     def start(self, once: bool = False) -> Running:
         classified = classify_lines(read_line_stream(self.spark, self.source))
         return Running([
-            start_query(not_marker(accepted_reports(classified)), "parquet", self.typed_dir,
+            start_query(accepted_reports(classified), "parquet", self.typed_dir,
                         os.path.join(self.checkpoint_dir, "typed"), once),
             start_query(rejected_lines(classified), "parquet", self.quarantine_dir,
                         os.path.join(self.checkpoint_dir, "quarantine"), once),

@@ -20,6 +20,7 @@ from roadwatch.session import work_folder
 from roadwatch.sources import tables
 from roadwatch.streaming import detectors as sd
 from roadwatch.streaming.job import (
+    LANDED_LINE_SCHEMA,
     LineIngestStream,
     LineStreamJob,
     ReportStreamJob,
@@ -98,13 +99,14 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_stored_line_ids(spark: SparkSession, tables_dir: str, text: "TextLineStream",
                           typed: DataFrame) -> DataFrame:
-    """Map landed (file, line number) back to the stored line ids: landed
-    files are numbered in delivery order, as the stored files are."""
+    """Map landed (file, line number) back to the stored line ids: the folder a
+    file landed in is named after its place in delivery order."""
     order = delivered_file_order(tables.report_files(spark, tables_dir)).select("file_id", "file_seq")
     stored = tables.report_lines(spark, tables_dir).join(order, "file_id").select(
         F.col("line_id").alias("stored_line_id"), "file_seq", "line_no"
     )
-    landed = spark.read.parquet(text.lines_dir).select("line_id", "file_seq", "line_no")
+    step = F.regexp_extract("path", r"/step=(\d+)/", 1).cast("int")
+    landed = spark.read.parquet(text.lines_dir).select("line_id", step.alias("file_seq"), "line_no")
     ids = landed.join(stored, ["file_seq", "line_no"]).select("line_id", "stored_line_id")
     return typed.join(ids, "line_id").withColumn("line_id", F.col("stored_line_id")).drop(
         "stored_line_id"
@@ -122,5 +124,5 @@ def telematics_stream_from_lines(spark: SparkSession, tables_dir: str) -> DataFr
         spark, text.lines_dir, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
         os.path.join(work, "quarantine"),
     )
-    drive_chain(source, text, job)
+    drive_chain(source, text, job, LANDED_LINE_SCHEMA)
     return read_outputs(spark, job.output_dir)

@@ -7,11 +7,12 @@ the job processes what landed (``trigger(availableNow=True)``).  Every step
 is one micro-batch per query, so the job sees the feed in delivery order,
 exactly as it would have live.
 
-Bounded replays end with an end-of-input marker: a report from a reserved
-vehicle id, far in the future and inside the control zone, landed twice.
-The first moves the event-time watermark past every open session; the
-second gives the query a batch in which that watermark closes them, so they
-are written.  The detectors drop the reserved vehicle from their outputs.
+Bounded replays of reports end with an end-of-input marker: a report without
+a vehicle, which no detector counts, far in the future, landed twice.  The
+first moves the event-time watermark past every open session; the second gives
+the query a batch in which that watermark closes them, so they are written.
+Replays of text files end with the same marker where sessions must close: a
+landed line record without a line.
 """
 
 from __future__ import annotations
@@ -19,30 +20,21 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadwatch.operators.sequence import rank_over_all
-from roadwatch.schema import DELIVERED_REPORT_SCHEMA, REPORT_FIELDS
+from roadwatch.schema import DELIVERED_REPORT_SCHEMA
 
-# The end-of-input marker report: a reserved vehicle id at a time beyond
-# any real span, in segment 54 (inside the zone), standing still.
-END_VID = -2147483648
+# The end-of-input marker's time, beyond any real span.
 END_TIME = 2_000_000_000
-END_SEG = 54
 END_ARRIVAL = 9_223_372_036_854_775_807
-END_MARKER = {
-    "time": END_TIME, "vid": END_VID, "spd": 0, "xway": 0, "lane": 0,
-    "dir": 0, "seg": END_SEG, "pos": END_SEG * 5280,
-}
-END_LINE = ",".join(str(END_MARKER[f]) for f in REPORT_FIELDS)
-# Modification time of the end-of-input text file: 9999-12-31, after any delivery.
-END_FILE_MS = 253_402_214_400_000
 
 
-def not_marker(df: DataFrame) -> DataFrame:
-    """Rows of real vehicles only."""
-    return df.where(F.col("vid") != END_VID)
+def is_marker() -> Column:
+    """True for the end-of-input marker, which is the only report at its time and has no vehicle."""
+    return F.col("vid").isNull() & F.col("time").eqNullSafe(F.lit(END_TIME))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -122,12 +114,11 @@ def _land_one(df: DataFrame, folder: str, name: str) -> None:
     fs.rename(source, jvm.org.apache.hadoop.fs.Path(folder, name))
 
 
-def land_end_of_input(spark: SparkSession, folder: str, name: str = "end-of-input") -> None:
-    """Land the end-of-input marker report."""
-    row = dict(END_MARKER, arrival=END_ARRIVAL, batch=2_147_483_647)
-    df = spark.createDataFrame([tuple(row[f.name] for f in DELIVERED_REPORT_SCHEMA.fields)],
-                               DELIVERED_REPORT_SCHEMA)
-    _land_one(df, folder, name)
+def land_end_of_input(spark: SparkSession, folder: str, name: str = "end-of-input",
+                      schema: T.StructType = DELIVERED_REPORT_SCHEMA) -> None:
+    """Land the end-of-input marker: a record with no fields but its time and arrival, if it has these."""
+    known = {"time": END_TIME, "arrival": END_ARRIVAL}
+    _land_one(spark.createDataFrame([tuple(known.get(f.name) for f in schema.fields)], schema), folder, name)
 
 
 def delivered_file_order(files: DataFrame) -> DataFrame:
@@ -156,18 +147,6 @@ def stage_text_files(lines: DataFrame, files: DataFrame, staging: str) -> dict[i
     return {r.file_seq: r.ms for r in times.collect()}
 
 
-def land_end_of_input_text(spark: SparkSession, folder: str, name: str = "end-of-input") -> None:
-    """Land the end-of-input marker as a one-line text file dated after
-    every real file."""
-    tmp = os.path.join(folder + "-markers", name)
-    spark.createDataFrame([(END_LINE,)], "value string").coalesce(1).write.mode("errorifexists").text(tmp)
-    fs, source, jvm = _fs(spark, tmp)
-    for status in fs.listStatus(source):
-        fs.setTimes(status.getPath(), END_FILE_MS, -1)
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
-    fs.rename(source, jvm.org.apache.hadoop.fs.Path(folder, name))
-
-
 class ReportReplay:
     """Stored reports (with ``arrival`` and ``batch``) replayed batch by
     batch into a landing folder under ``work``."""
@@ -201,14 +180,14 @@ class TextReplay:
     def run(self, after_each: Callable[[], None]) -> None:
         replay(self.spark, self.staging, self.landing, lambda _: after_each(),
                modified_ms=self.modified_ms)
-        for name in ("end-of-input", "end-of-input-close"):
-            land_end_of_input_text(self.spark, self.landing, name)
-            after_each()
 
 
-def drive_chain(source, first, second) -> None:
+def drive_chain(source, first, second, close_with: T.StructType | None = None) -> None:
     """Drive two chained stream stages: after each landing, the first
-    stage processes it, then the second processes what the first wrote."""
+    stage processes it, then the second processes what the first wrote.
+
+    ``close_with`` is the schema of the second stage's source, if the second
+    stage holds sessions that the end of the input must close."""
     a, b = first.start(), second.start()
 
     def step() -> None:
@@ -217,6 +196,9 @@ def drive_chain(source, first, second) -> None:
 
     try:
         source.run(step)
+        for name in ("end-of-input", "end-of-input-close") if close_with else ():
+            land_end_of_input(source.spark, second.source, name, close_with)
+            b.process_available()
     finally:
         a.stop()
         b.stop()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS
 from roadwatch.sources.delivered import number_lines
-from roadwatch.streaming.job import Running
+from roadwatch.streaming.job import ANY_AGE, Running
 
 
 def _fs(spark: SparkSession, path: str):
@@ -90,7 +90,7 @@ class TextLineStream:
     def start(self, once: bool = False) -> Running:
         fs, lines = _fs(self.spark, self.lines_dir)
         fs.mkdirs(lines)
-        reader = self.spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
         if self.max_files_per_trigger:
             # Files are taken oldest first, so bounded micro-batches keep
             # delivery order.

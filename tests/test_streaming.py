@@ -83,7 +83,7 @@ def test_stream_zone_passes_close_at_end_of_input(spark, scratch):
 
 
 def test_text_files_stream_equals_batch_job_on_lines(spark, scratch):
-    from roadwatch.streaming.job import LineStreamJob
+    from roadwatch.streaming.job import LANDED_LINE_SCHEMA, LineStreamJob
     from roadwatch.streaming.replay import TextReplay, drive_chain
     from roadwatch.streaming.text_lines import TextLineStream
 
@@ -111,7 +111,7 @@ def test_text_files_stream_equals_batch_job_on_lines(spark, scratch):
     text = TextLineStream(spark, source.landing, os.path.join(scratch, "delivered"), os.path.join(scratch, "cp-text"))
     job = LineStreamJob(spark, text.lines_dir, os.path.join(scratch, "out"), os.path.join(scratch, "cp"),
                         os.path.join(scratch, "quarantine"))
-    drive_chain(source, text, job)
+    drive_chain(source, text, job, LANDED_LINE_SCHEMA)
     got = Counter(tuple(r) for r in read_outputs(spark, job.output_dir).collect())
     want = Counter(
         tuple(r)
