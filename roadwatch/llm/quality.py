@@ -9,9 +9,10 @@ Two kinds of rule decide whether a document stays:
   the limits are boilerplate.  A document is rejected as depleted when too few
   words are left without them.
 
-Copies of one document would make all its lines look like boilerplate, so
-documents of a host that share their lowest line hash count as one: exact
-copies always do, near copies mostly, different documents rarely.
+Copies of one document would make all its lines look like boilerplate, so the
+documents that hold a line count as one if the lowest hash among their other
+lines is equal: exact copies always agree, near copies mostly, different documents
+rarely.
 
 Everything is built from DataFrame functions.  Defined results: a null text
 counts as empty and fails the base rules; a null host is a host of its own;
@@ -106,15 +107,18 @@ def depleted(docs: DataFrame, host: str = "source", text: str = "text", max_docu
     lines = docs.select(
         F.xxhash64(host).alias("host"),
         body_key(host, text).alias("body"),
-        F.array_distinct(F.transform(
+        F.sort_array(F.array_distinct(F.transform(
             _lines(F.col(text)),
             lambda line: F.struct(F.xxhash64(F.lower(bare(line))).alias("line"), (F.regexp_count(bare(line), F.lit(SPACE + "+")) + 1).alias("words")),
-        )).alias("lines"),
+        ))).alias("lines"),
     ).where(F.size("lines") > 0)
-    held = lines.select("host", "body", F.array_min("lines.line").alias("document"), _sum(F.col("lines.words")).alias("all_words"), F.inline("lines"))
+    lowest, second = F.col("lines")[0]["line"].alias("lowest"), F.get("lines", F.lit(1))["line"].alias("second")
+    held = lines.select("host", "body", lowest, second, _sum(F.col("lines.words")).alias("all_words"), F.inline("lines"))
+    document = F.when(F.col("line") == F.col("lowest"), F.col("second")).otherwise(F.col("lowest"))
+    held = held.select("host", "body", "line", "words", "all_words", document.alias("document"))
     # Counted in two steps, so that a line that many documents share is summed before it is shuffled.
     documents = held.groupBy("host", "line", "document").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.sum("one").alias("documents"))
-    hosts = lines.groupBy("host").agg(F.approx_count_distinct(F.array_min("lines.line")).alias("all_documents"))
+    hosts = lines.groupBy("host").agg(F.approx_count_distinct("body").alias("all_documents"))
     frequent = documents.where(F.col("documents") > max_documents).join(hosts, "host")
     frequent = frequent.where(F.col("documents") > max_share * F.col("all_documents")).select("host", "line")
     found = held.join(sized_broadcast(frequent), ["host", "line"]).groupBy("body", "line").agg(F.max("words").alias("words"), F.max("all_words").alias("all_words"))
