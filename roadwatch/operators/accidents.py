@@ -47,6 +47,20 @@ def _ordered(distinct: DataFrame, chunk_rows: int, source: DataFrame,
                          source=source, hot=hot)
 
 
+def _position_runs(reports: DataFrame, chunk_rows: int, hot: HotKeys | None) -> DataFrame:
+    """Every maximal stretch of reports at one position, numbered (``_run``) per vehicle, highway and direction."""
+    seq = _ordered(distinct_reports(reports), chunk_rows, clean_reports(reports), hot)
+    seq = seq.with_previous(["pos"], 1)
+    starts = (F.col("prev1").isNull() | (F.col("prev1.pos") != F.col("pos"))).cast("int")
+    cells = seq.with_running(starts, "_run").result()
+    first = F.min(F.struct(*[F.col(c) for c in EVENT_ORDER]))
+    return cells.groupBy(*VEHICLE_KEY, "_run").agg(
+        first.alias("_first"),
+        F.max("time").alias("end_time"),
+        F.sum("copies").alias("reports"),
+    )
+
+
 def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                  run_length: int = RUN_LENGTH, hot: HotKeys | None = None) -> DataFrame:
     """Stretches of at least ``run_length`` consecutive reports at one position.
@@ -54,18 +68,8 @@ def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     Columns: vid, xway, dir, pos, seg (first report's), start_time, end_time,
     reports (repeats counted), alerts (= reports - run_length + 1).
     """
-    seq = _ordered(distinct_reports(reports), chunk_rows, clean_reports(reports), hot)
-    seq = seq.with_previous(["pos"], 1)
-    starts = (F.col("prev1").isNull() | (F.col("prev1.pos") != F.col("pos"))).cast("int")
-    cells = seq.with_running(starts, "_run").result()
-    first = F.min(F.struct(*[F.col(c) for c in EVENT_ORDER]))
     return (
-        cells.groupBy(*VEHICLE_KEY, "_run")
-        .agg(
-            first.alias("_first"),
-            F.max("time").alias("end_time"),
-            F.sum("copies").alias("reports"),
-        )
+        _position_runs(reports, chunk_rows, hot)
         .where(F.col("reports") >= run_length)
         .select(
             "vid", "xway", "dir",
@@ -79,6 +83,26 @@ def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     )
 
 
+def accident_clearance(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                       run_length: int = RUN_LENGTH, hot: HotKeys | None = None) -> DataFrame:
+    """How long after each stopped run the vehicle next reports another position.
+
+    Columns: vid, xway, dir, pos, start_time, end_time, clearance (seconds; null
+    when no report follows on that highway and direction).
+    """
+    runs = _position_runs(reports, chunk_rows, hot)
+    # Runs are maximal, so the next report is the first one of the next run.
+    following = runs.select(*VEHICLE_KEY, (F.col("_run") - 1).alias("_run"), F.col("_first.time").alias("_next"))
+    stopped = runs.where(F.col("reports") >= run_length)
+    return stopped.join(following, [*VEHICLE_KEY, "_run"], "left").select(
+        *VEHICLE_KEY,
+        F.col("_first.pos").alias("pos"),
+        F.col("_first.time").alias("start_time"),
+        "end_time",
+        (F.col("_next") - F.col("end_time")).alias("clearance"),
+    )
+
+
 def accident_counts(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                     hot: HotKeys | None = None) -> DataFrame:
     """Event-order alerts in counted form: rows of the seven alert columns

@@ -29,6 +29,21 @@ def hour_of(col: str) -> F.Column:
     return F.floor(F.col(col) / SECONDS_PER_HOUR).cast("int")
 
 
+def segment_speed_profile(reports: DataFrame) -> DataFrame:
+    """Mean speed and distinct vehicles per (xway, dir, seg, minute) of reports in range on travel lanes.
+
+    Repeated reports count each time in the mean, as they do in the fines.
+    """
+    in_range = (
+        F.col("lane").between(1, 3) & F.col("spd").between(0, 100) & F.col("dir").between(0, 1)
+        & F.col("seg").between(0, 99) & F.col("pos").between(0, 527_999)
+    )
+    minute = F.floor(F.col("time") / 60).cast("int").alias("minute")
+    return clean_reports(reports).where(in_range).groupBy("xway", "dir", "seg", minute).agg(
+        F.avg("spd").alias("avg_spd"), F.count_distinct("vid").alias("vehicles")
+    )
+
+
 def accidents_per_segment(counted_alerts: DataFrame) -> DataFrame:
     """Per (xway, dir, seg): alerts (repeats counted) and distinct vehicles."""
     return counted_alerts.groupBy("xway", "dir", "seg").agg(

@@ -45,6 +45,16 @@ def speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detectors.speed_fines(_reports(spark, tables_dir))
 
 
+def segment_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The traffic picture behind the fines: speeds and vehicles per segment and minute."""
+    return summaries.segment_speed_profile(_reports(spark, tables_dir))
+
+
+def accident_clearance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each stopped vehicle takes to report another position."""
+    return acc.accident_clearance(_reports(spark, tables_dir))
+
+
 def zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports inside the average-speed zone, segments 52-56."""
     return detectors.zone_reports(_reports(spark, tables_dir))
