@@ -1,7 +1,8 @@
 """Command-line entry: the three-result job from an input folder to an output folder.
 
-    spark-submit roadwatch/plans/cli.py INPUT OUTPUT [options]
+    roadwatch INPUT OUTPUT [options]                 (after pip install)
     python -m roadwatch.plans.cli INPUT OUTPUT [options]
+    spark-submit --py-files roadwatch.zip roadwatch/plans/cli.py INPUT OUTPUT [options]
 
 INPUT is a folder of delivered CSV files (``time,vid,spd,xway,lane,dir,seg,pos``
 per line, no header), or with ``--typed`` a Parquet dataset of typed
@@ -15,7 +16,14 @@ Options:
 * ``--work DIR``: folder for the typed and quarantine tables (default: a new
   folder under the session's ``spark.checkpoint.dir``);
 * ``--stream``: keep running on INPUT as a landing folder, appending to the
-  three result folders as files land (stop with Ctrl-C).
+  three result folders as files land (stop with Ctrl-C).  Accident windows
+  then always follow arrival order;
+* ``--lateness TIME``: with ``--stream``, how long after the newest report a
+  late one still counts in the average-speed control (default: 3 hours).
+
+Options that exclude each other are rejected: ``--typed`` takes neither
+``--strict`` nor ``--arrival-order``, and ``--stream`` neither ``--strict``
+nor ``--typed``.
 """
 
 from __future__ import annotations
@@ -46,7 +54,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--arrival-order", action="store_true", help="accident windows in arrival order")
     parser.add_argument("--work", help="folder for the typed and quarantine tables")
     parser.add_argument("--stream", action="store_true", help="run continuously on a landing folder")
+    parser.add_argument("--lateness", help="with --stream: how late a report may arrive, such as '90 minutes'")
     args = parser.parse_args(argv)
+    for option, others in (("typed", ("strict", "arrival_order")), ("stream", ("strict", "typed"))):
+        for other in others:
+            if getattr(args, option) and getattr(args, other):
+                parser.error(f"--{option} and --{other.replace('_', '-')} cannot be combined")
+    if args.lateness and not args.stream:
+        parser.error("--lateness needs --stream")
 
     spark = _session()
     work = args.work or work_folder(spark, "job")
@@ -57,7 +72,7 @@ def main(argv: list[str] | None = None) -> None:
         text = TextLineStream(spark, args.input, os.path.join(work, "delivered"),
                               os.path.join(work, "checkpoints", "text"))
         job = LineStreamJob(spark, text.lines_dir, args.output, os.path.join(work, "checkpoints"),
-                            os.path.join(work, "quarantine"))
+                            os.path.join(work, "quarantine"), args.lateness or "3 hours")
         running = [text.start(), job.start()]
         for handle in running:
             for query in handle.queries:
