@@ -32,12 +32,19 @@ from roadwatch.schema import (
 from roadwatch.session import work_folder
 from roadwatch.sources import csv_sink, ingest, tables
 from roadwatch.sources.arrival import arrival_sequence as _arrival_sequence
+from roadwatch.sources.clean_table import build_clean_table
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.position_reports(spark, tables_dir)
 
 
+def clean_report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each well-formed report of the last upload of every path, once; the rest is quarantined."""
+    lines, files = tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir)
+    return build_clean_table(lines, files, work_folder(spark, "clean-reports"))
+
+
 # -- detectors ----------------------------------------------------------------
 
 def speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:

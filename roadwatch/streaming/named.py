@@ -94,11 +94,11 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         os.path.join(work, "checkpoint"),
     )
     drive_chain(source, text, ingest)
-    return _with_stored_line_ids(spark, tables_dir, text, spark.read.parquet(ingest.typed_dir))
+    return with_stored_line_ids(spark, tables_dir, text, spark.read.parquet(ingest.typed_dir))
 
 
-def _with_stored_line_ids(spark: SparkSession, tables_dir: str, text: "TextLineStream",
-                          typed: DataFrame) -> DataFrame:
+def with_stored_line_ids(spark: SparkSession, tables_dir: str, text: "TextLineStream",
+                         typed: DataFrame) -> DataFrame:
     """Map landed (file, line number) back to the stored line ids: the folder a
     file landed in is named after its place in delivery order."""
     order = delivered_file_order(tables.report_files(spark, tables_dir)).select("file_id", "file_seq")
@@ -110,7 +110,7 @@ def _with_stored_line_ids(spark: SparkSession, tables_dir: str, text: "TextLineS
     ids = landed.join(stored, ["file_seq", "line_no"]).select("line_id", "stored_line_id")
     return typed.join(ids, "line_id").withColumn("line_id", F.col("stored_line_id")).drop(
         "stored_line_id"
-    ).select("line_id", "time", "vid", "spd", "xway", "lane", "dir", "seg", "pos")
+    ).select(*typed.columns)
 
 
 def telematics_stream_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -177,9 +177,11 @@ class TextReplay:
         self.modified_ms = stage_text_files(lines, files, self.staging)
         make_folder(self.spark, self.landing)
 
-    def run(self, after_each: Callable[[], None]) -> None:
-        replay(self.spark, self.staging, self.landing, lambda _: after_each(),
-               modified_ms=self.modified_ms)
+    def run(self, after_each: Callable[[], None], steps: Iterable[int] | None = None) -> None:
+        """Land the files with the given places in delivery order, or all; an empty file lands nothing."""
+        staged = staged_steps(self.spark, self.staging)
+        chosen = staged if steps is None else [s for s in steps if s in set(staged)]
+        replay(self.spark, self.staging, self.landing, lambda _: after_each(), chosen, self.modified_ms)
 
 
 def drive_chain(source, first, second, close_with: T.StructType | None = None) -> None:
