@@ -38,6 +38,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.session import checkpoint_root
+
 DEFAULT_CHUNK_ROWS = 2_000_000
 DEFAULT_SAMPLE_PER_CHUNK = 64
 _SAMPLE_SEED = 17
@@ -49,8 +51,8 @@ MAX_BROADCAST_CHUNKS = 400_000
 
 CHUNK = "_chunk"
 _BOUNDS = "_bounds"
+_HOT = "_hot"
 _RN = "_seq_rn"
-_CNT = "_seq_cnt"
 
 
 def _chunk_index(bounds: Column, value: Column) -> Column:
@@ -99,6 +101,9 @@ class HotKeys:
             .agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > self.chunk_rows)
         )
+        # Kept, so that the plans that use the hot keys do not count them again.
+        checkpoint_root(source.sparkSession)
+        counts = counts.checkpoint()
         n_keys, n_rows = counts.agg(F.count(F.lit(1)), F.sum("_n")).first()
         self.table = counts.select(*self.keys)
         self.n_keys = int(n_keys)
@@ -159,17 +164,19 @@ class KeyedSequence:
         if self.split:
             self.df = self._assign_chunks(df, hot.source, hot.table)
         else:
-            self.df = df.withColumn(CHUNK, F.lit(0)).withColumn(_BOUNDS, F.lit(None))
+            self.df = df.withColumn(CHUNK, F.lit(0))
 
     # -- chunking -----------------------------------------------------------
 
     def _assign_chunks(self, df: DataFrame, source: DataFrame, hot: DataFrame) -> DataFrame:
         keys, bucket = self.keys, self.bucket
         fraction = min(1.0, self.sample_per_chunk / self.chunk_rows)
+        if self.broadcast_bounds:
+            hot = F.broadcast(hot)
         sample = (
             source.select(*keys, bucket)
-            .join(hot, keys, "left_semi")
             .sample(withReplacement=False, fraction=fraction, seed=_SAMPLE_SEED)
+            .join(hot, keys, "left_semi")
         )
         ranked = sample.withColumn(
             "_r", F.row_number().over(Window.partitionBy(*keys).orderBy(bucket))
@@ -181,9 +188,12 @@ class KeyedSequence:
         )
         if self.broadcast_bounds:
             bounds = F.broadcast(bounds)
+        # Only a flag goes on: the boundaries would travel with every row of a hot key.
         return (
             df.join(bounds, keys, "left")
             .withColumn(CHUNK, _chunk_index(F.col(_BOUNDS), F.col(bucket)))
+            .withColumn(_HOT, F.col(_BOUNDS).isNotNull())
+            .drop(_BOUNDS)
         )
 
     def window(self) -> Window:
@@ -208,12 +218,15 @@ class KeyedSequence:
         base = self.df.select(
             "*",
             F.row_number().over(w).alias(_RN),
-            F.count(F.lit(1)).over(Window.partitionBy(*self.keys, CHUNK)).alias(_CNT),
             *[F.lag(value, j).over(w).alias(f"_lag{j}") for j in range(1, k + 1)],
         )
 
+        # The last k rows of each chunk, of hot keys only: other rows are not shuffled again.
+        backwards = Window.partitionBy(*self.keys, CHUNK).orderBy(*[F.col(c).desc() for c in self.order])
         tails = (
-            base.where(F.col(_BOUNDS).isNotNull() & (F.col(_RN) > F.col(_CNT) - k))
+            self.df.where(_HOT)
+            .withColumn(_RN, F.row_number().over(backwards))
+            .where(F.col(_RN) <= k)
             .groupBy(*self.keys, CHUNK)
             .agg(F.sort_array(F.collect_list(entry)).alias("_tail"))
         )
@@ -238,7 +251,7 @@ class KeyedSequence:
             previous.append(
                 F.when(F.col(_RN) > j, F.col(f"_lag{j}")).otherwise(from_carry).alias(f"{prefix}{j}")
             )
-        drop = {f"_lag{j}" for j in range(1, k + 1)} | {"_carry", _RN, _CNT}
+        drop = {f"_lag{j}" for j in range(1, k + 1)} | {"_carry", _RN}
         kept = [c for c in joined.columns if c not in drop]
         return self._derive(joined.select(*kept, *previous))
 
@@ -257,7 +270,8 @@ class KeyedSequence:
         base = self.df.withColumn("_val", col)
         base = base.select("*", agg("_val").over(frame).alias("_in"))
         totals = (
-            base.where(F.col(_BOUNDS).isNotNull())
+            self.df.withColumn("_val", col)
+            .where(_HOT)
             .groupBy(*self.keys, CHUNK)
             .agg(agg("_val").alias("_tot"))
         )
@@ -283,7 +297,7 @@ class KeyedSequence:
 
     def result(self) -> DataFrame:
         """The rows with the added columns, chunk bookkeeping removed."""
-        return self.df.drop(CHUNK, _BOUNDS)
+        return self.df.drop(CHUNK, _HOT)
 
     def _derive(self, df: DataFrame) -> "KeyedSequence":
         out = object.__new__(KeyedSequence)

@@ -61,3 +61,23 @@ def test_chunked_plan_matches_statement(spark, data_root, folder, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(d, t)}.parquet')")
     want = Counter(tuple(_norm(x) for x in r) for r in con.sql(sql_for(name)).fetchall())
     assert got == want
+
+
+def test_boundaries_stay_out_of_the_row_shuffles(spark, small_tables):
+    from roadwatch.operators.accidents import accidents_arrival_order
+    from roadwatch.sources import tables
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for k, v in zip(before, ("-1", "false")):  # as for tables too large for the planner to broadcast
+            spark.conf.set(k, v)
+        plan = accidents_arrival_order(tables.position_reports(spark, small_tables), chunk_rows=64)
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "_bounds" in text and "SortMergeJoin" not in text
+    # What a shuffle of rows carries is what the operator below it puts out.
+    lines = text.splitlines()
+    carried = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "_chunk" in line]
+    assert carried and not any("AS _bounds" in line or ", _bounds" in line for line in carried)
