@@ -71,3 +71,15 @@ def test_zone_control_shuffles_twice(spark, small_tables):
 
 def test_arrival_order_accidents_shuffle_once(spark, small_tables):
     assert _final_shuffles(acc.accidents_arrival_order(tables.position_reports(spark, small_tables))) == 1
+
+
+def test_arrival_order_does_not_shuffle_lines(spark, small_tables):
+    from roadwatch.sources.arrival import arrival_keys, arrival_sequence
+
+    lines, files = tables.report_lines(spark, small_tables), tables.report_files(spark, small_tables)
+    keyed = arrival_keys(lines, files)
+    plan = _plan(keyed)
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
+    assert "BroadcastHashJoin" in plan and not any("file_id" in line for line in shuffled)
+    in_order = [r.line_id for r in keyed.orderBy("arrival").select("line_id").collect()]
+    assert in_order == [r.line_id for r in arrival_sequence(lines, files).orderBy("seq").select("line_id").collect()]
