@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from roadwatch.llm.frames import stored
 
 DEPTH = 5  # bytes of context
-CHUNK_BYTES = 2_000_000
+COUNT_BYTES, SCORE_BYTES = 2_000_000, 300_000  # text handled at once
+REMEMBERED = 100_000  # words whose values a task remembers
 WORD_KEY = np.int64(-(2**63))  # keys of words have the highest bit, keys of contexts do not
 
 
@@ -55,15 +56,35 @@ def _word_keys(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64) | WORD_KEY
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list, list, list[bytes | None]]]:
-    """(ids, learned, texts) of a batch, in pieces of bounded text."""
+class Values:
+    """Values of sorted 64-bit keys.  Most keys are found by one look at their hash slot, the others by search."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.shift = np.uint64(62 - max(8, len(keys).bit_length()))
+        self.slots = np.zeros(1 << (64 - int(self.shift)), np.int32)
+        self.slots[self._slot(self.keys)] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        at = self.slots[self._slot(keys)]
+        missed = np.flatnonzero(self.keys[at] != keys)
+        at[missed] = np.searchsorted(self.keys, keys[missed])
+        return self.values[at]
+
+
+def _chunks(batch: pa.RecordBatch, most: int) -> Iterator[tuple[list, list, list[bytes | None]]]:
+    """(ids, learned, texts) of a batch, in pieces of about ``most`` bytes."""
     ids, learned, texts, size = [], [], [], 0
     for i, learn, text in zip(batch.column("id").to_pylist(), batch.column("learn").to_pylist(), batch.column("text")):
         ids.append(i)
         learned.append(learn)
         texts.append(text.as_py())
         size += len(texts[-1] or b"")
-        if size > CHUNK_BYTES:
+        if size > most:
             yield ids, learned, texts
             ids, learned, texts, size = [], [], [], 0
     if ids:
@@ -91,7 +112,7 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield result()
                 grams, words = [], Counter()
             block = numbers[a]
-            for _, learned, texts in _chunks(batch.slice(a, b - a)):
+            for _, learned, texts in _chunks(batch.slice(a, b - a), COUNT_BYTES):
                 keys, real, starts = _symbols(texts)
                 learn = np.repeat(np.array(learned, np.int64), np.diff([*starts, len(keys)]))
                 found, at = np.unique(keys[real & (learn == 1)], return_counts=True)
@@ -141,7 +162,7 @@ def tree_probabilities(symbols: DataFrame, min_gain: float = 1.0) -> DataFrame:
 def _score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums over each document's symbols and words; a block's values come before its documents."""
     block, keys, values, words = None, [], [], {}
-    ready = False
+    known: Values | None = None
     for batch in batches:
         numbers, is_text = batch.column("block").to_numpy(), batch.column("kind").to_numpy()
         change = (numbers[1:] != numbers[:-1]) | (is_text[1:] != is_text[:-1])
@@ -151,23 +172,25 @@ def _score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 continue
             part = batch.slice(a, b - a)
             if numbers[a] != block:
-                block, keys, values, words, ready = numbers[a], [], [], {}, False
+                block, keys, values, words, known = numbers[a], [], [], {}, None
             if not is_text[a]:
-                keys.append(part.column("key").to_numpy())
-                values.append(part.column("value").to_numpy())
+                keys.append(part.column("key").to_numpy().copy())
+                values.append(part.column("value").to_numpy().copy())
                 continue
-            if not ready:
-                table_keys, table_values = np.concatenate(keys), np.concatenate(values)
-                order = np.argsort(table_keys)
-                table_keys, table_values, ready = table_keys[order], table_values[order], True
-            for ids, learned, texts in _chunks(part):
+            if known is None:
+                known = Values(np.concatenate(keys), np.concatenate(values))
+                keys, values = [], []
+            for ids, learned, texts in _chunks(part, SCORE_BYTES):
                 symbols, real, starts = _symbols(texts)
-                found = np.where(real, table_values[np.searchsorted(table_keys, np.where(real, symbols, table_keys[-1]))], 0.0)
+                found = np.zeros(len(symbols))
+                found[real] = known.of(symbols[real])
                 scores = np.add.reduceat(found, starts)
                 split = [(t or b"").lower().split() for t in texts]
+                if len(words) > REMEMBERED:
+                    words.clear()
                 new = list({w for s in split for w in s} - words.keys())
                 if new:
-                    words.update(zip(new, table_values[np.searchsorted(table_keys, _word_keys(new))].tolist()))
+                    words.update(zip(new, known.of(_word_keys(new)).tolist()))
                 base = [np.fromiter(map(words.__getitem__, s), np.float64, len(s)) for s in split]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array([not x for x in learned]), pa.array([len(s) + 1 for s in split], pa.int64()),
