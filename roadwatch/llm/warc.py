@@ -124,6 +124,11 @@ def split_records(content: Iterator[bytes]) -> Iterator[tuple[bytes, Iterator[by
         yield header, pieces(len(header) + int(length[1]) + 4)
 
 
+def _one_task_each(archives: DataFrame) -> DataFrame:
+    """The paths dealt over as many tasks.  A given number keeps Spark from merging tasks because paths are short."""
+    return archives.select("path").repartition(max(1, archives.count()))
+
+
 def normalise_archives(archives: DataFrame) -> DataFrame:
     """Rewrite each archive of ``archives`` (path) with one gzip member per record, and an index beside it.
 
@@ -147,7 +152,7 @@ def normalise_archives(archives: DataFrame) -> DataFrame:
                         offset += size
                 yield pa.RecordBatch.from_pydict({"path": [new]})
 
-    return snapshot(archives.repartition(F.col("path")).mapInArrow(rewrite, "path string"))
+    return snapshot(_one_task_each(archives).mapInArrow(rewrite, "path string"))
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -189,4 +194,4 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 arrays = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
                 yield pa.RecordBatch.from_arrays(arrays, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return archives.repartition(F.col("path")).mapInArrow(read, RECORDS)
+    return _one_task_each(archives).mapInArrow(read, RECORDS)

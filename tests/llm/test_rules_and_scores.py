@@ -79,6 +79,7 @@ def test_archives_return_every_page(spark, scratch):
         revisit = payload == tie and page_id != 1
         want = (len(data), hashlib.sha256(data).hexdigest(), "revisit" if revisit else "response", 1 if revisit else None)
         assert tuple(got[page_id])[1:] == want
+    assert warc.read_archives(normal).rdd.getNumPartitions() == written.count() > 1
     # The normalised file still inflates as a whole, and each member holds one record.
     for row in normal.collect():
         with open(row.path, "rb") as f, open(row.path + ".index") as index:
