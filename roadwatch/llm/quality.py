@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.frames import sized_broadcast
+from roadwatch.llm.frames import sized_broadcast, snapshot
 
 SPACE = "[\\x20\\x09-\\x0D]"
 SPACES = " \t\n\x0b\f\r"
@@ -115,10 +115,11 @@ def depleted(docs: DataFrame, host: str = "source", text: str = "text", max_docu
     lowest, second = F.col("lines")[0]["line"].alias("lowest"), F.get("lines", F.lit(1))["line"].alias("second")
     held = lines.select("host", "body", lowest, second, _sum(F.col("lines.words")).alias("all_words"), F.inline("lines"))
     document = F.when(F.col("line") == F.col("lowest"), F.col("second")).otherwise(F.col("lowest"))
-    held = held.select("host", "body", "line", "words", "all_words", document.alias("document"))
+    # The text is split into lines once; what follows reads this small table.
+    held = snapshot(held.select("host", "body", "line", "words", "all_words", document.alias("document")))
     # Counted in two steps, so that a line that many documents share is summed before it is shuffled.
     documents = held.groupBy("host", "line", "document").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.sum("one").alias("documents"))
-    hosts = lines.groupBy("host").agg(F.approx_count_distinct("body").alias("all_documents"))
+    hosts = held.groupBy("host").agg(F.approx_count_distinct("body").alias("all_documents"))
     frequent = documents.where(F.col("documents") > max_documents).join(hosts, "host")
     frequent = frequent.where(F.col("documents") > max_share * F.col("all_documents")).select("host", "line")
     found = held.join(sized_broadcast(frequent), ["host", "line"]).groupBy("body", "line").agg(F.max("words").alias("words"), F.max("all_words").alias("all_words"))
