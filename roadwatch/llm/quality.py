@@ -9,10 +9,8 @@ Two kinds of rule decide whether a document stays:
   the limits are boilerplate.  A document is rejected as depleted when too few
   words are left without them.
 
-Copies of one document would make all its lines look like boilerplate, so the
-documents that hold a line count as one if the lowest hash among their other
-lines is equal: exact copies always agree, near copies mostly, different documents
-rarely.
+Copies of one document would make all its lines look like boilerplate, so
+documents of a host count as one if all their normalised lines are equal.
 
 Everything is built from DataFrame functions.  Defined results: a null text
 counts as empty and fails the base rules; a null host is a host of its own;
@@ -112,11 +110,9 @@ def depleted(docs: DataFrame, host: str = "source", text: str = "text", max_docu
             lambda line: F.struct(F.xxhash64(F.lower(bare(line))).alias("line"), (F.regexp_count(bare(line), F.lit(SPACE + "+")) + 1).alias("words")),
         ))).alias("lines"),
     ).where(F.size("lines") > 0)
-    lowest, second = F.col("lines")[0]["line"].alias("lowest"), F.get("lines", F.lit(1))["line"].alias("second")
-    held = lines.select("host", "body", lowest, second, _sum(F.col("lines.words")).alias("all_words"), F.inline("lines"))
-    document = F.when(F.col("line") == F.col("lowest"), F.col("second")).otherwise(F.col("lowest"))
+    held = lines.select("host", "body", F.xxhash64("lines").alias("document"), _sum(F.col("lines.words")).alias("all_words"), F.inline("lines"))
     # The text is split into lines once; what follows reads this small table.
-    held = snapshot(held.select("host", "body", "line", "words", "all_words", document.alias("document")))
+    held = snapshot(held)
     # Counted in two steps, so that a line that many documents share is summed before it is shuffled.
     documents = held.groupBy("host", "line", "document").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.sum("one").alias("documents"))
     hosts = held.groupBy("host").agg(F.approx_count_distinct("body").alias("all_documents"))

@@ -48,6 +48,14 @@ def test_boilerplate_documents_go_and_copies_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in rows if i >= 200}
 
 
+def test_pages_that_share_several_lines_count_each(spark):
+    rnd = random.Random(11)
+    line = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(n))
+    menu = "\n".join(line(8) for _ in range(9))
+    docs = spark.createDataFrame([(i, f"{menu}\n{line(4)}", "a") for i in range(500)], "doc_id long, text string, source string")
+    assert quality.keep_good(docs).count() == 0
+
+
 def test_the_longest_rule_decides(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"), ("block", "example.org/a/b"), ("allow", "example.org/a/")]
     cases = {
