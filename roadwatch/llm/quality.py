@@ -115,7 +115,7 @@ def depleted(docs: DataFrame, host: str = "source", text: str = "text", max_docu
     held = snapshot(held)
     # Counted in two steps, so that a line that many documents share is summed before it is shuffled.
     documents = held.groupBy("host", "line", "document").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.sum("one").alias("documents"))
-    hosts = held.groupBy("host").agg(F.approx_count_distinct("body").alias("all_documents"))
+    hosts = held.groupBy("host", "document").agg(F.lit(1).alias("one")).groupBy("host").agg(F.sum("one").alias("all_documents"))
     frequent = documents.where(F.col("documents") > max_documents).join(hosts, "host")
     frequent = frequent.where(F.col("documents") > max_share * F.col("all_documents")).select("host", "line")
     found = held.join(sized_broadcast(frequent), ["host", "line"]).groupBy("body", "line").agg(F.max("words").alias("words"), F.max("all_words").alias("all_words"))

@@ -56,6 +56,14 @@ def test_pages_that_share_several_lines_count_each(spark):
     assert quality.keep_good(docs).count() == 0
 
 
+def test_the_share_of_a_large_host_is_exact(spark):
+    above, at = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    # Of 20,000 documents, 201 hold one footer and 200 the other: one percent is the limit.
+    footer = lambda i: f"\n{above}" if i < 201 else f"\n{at}" if i < 401 else ""
+    docs = spark.createDataFrame([(i, f"page{i}{footer(i)}", "a") for i in range(20_000)], "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(201, 401))
+
+
 def test_the_longest_rule_decides(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"), ("block", "example.org/a/b"), ("allow", "example.org/a/")]
     cases = {
