@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, embeddings, packing, passages, quality, simhash, suffix_tree, url_filter, warc
+from roadwatch.llm import bpe, disclosure, embeddings, packing, passages, quality, simhash, suffix_tree, url_filter, warc, whitening
 from roadwatch.session import work_folder
 
 
@@ -74,6 +74,26 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     return embeddings.link_vectors(table(spark, tables_dir, "embeddings"))
 
 
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight whitened components of every embedding, in fixed-point steps of 1/1024."""
+    stored = table(spark, tables_dir, "embeddings")
+    finite = stored.where("forall(embedding, x -> x is not null and abs(x) < double('inf'))")
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    return whitening.whiten(finite.select("vec_id", steps.alias("embedding"))).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with the words that give it away."""
+    found = disclosure.find_disclosures(table(spark, tables_dir, "documents"))
+    counts = [F.expr(f"size(filter(spans, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in disclosure.KINDS]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as read back from WARC archives written, then normalised, in a new work folder."""
     written = warc.write_archives(table(spark, tables_dir, "pages"), work_folder(spark, "archives"))
