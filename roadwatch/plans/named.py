@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.parsing import reject_reason
 from roadwatch.operators import accidents as acc
-from roadwatch.operators import audits, detectors, summaries
+from roadwatch.operators import audits, detectors, speed_impact, summaries
 from roadwatch.operators.reports import clean_reports
 from roadwatch.operators.sequence import HotKeys
 from roadwatch.plans import jobs
@@ -62,6 +62,11 @@ def accident_clearance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.accident_clearance(_reports(spark, tables_dir))
 
 
+def accident_speed_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the traffic slows down around each stopped vehicle."""
+    return speed_impact.accident_speed_impact(_reports(spark, tables_dir))
+
+
 def zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports inside the average-speed zone, segments 52-56."""
     return detectors.zone_reports(_reports(spark, tables_dir))
