@@ -67,16 +67,14 @@ def main(argv: list[str] | None = None) -> None:
     work = args.work or work_folder(spark, "job")
     if args.stream:
         from roadwatch.streaming.job import LineStreamJob
+        from roadwatch.streaming.running import Running
         from roadwatch.streaming.text_lines import TextLineStream
 
         text = TextLineStream(spark, args.input, os.path.join(work, "delivered"),
                               os.path.join(work, "checkpoints", "text"))
         job = LineStreamJob(spark, text.lines_dir, args.output, os.path.join(work, "checkpoints"),
                             os.path.join(work, "quarantine"), args.lateness or "3 hours")
-        running = [text.start(), job.start()]
-        for handle in running:
-            for query in handle.queries:
-                query.awaitTermination()
+        Running(text.start().queries + job.start().queries).await_end()
         return
     if args.typed:
         jobs.run_on_reports(spark.read.parquet(args.input), args.output)

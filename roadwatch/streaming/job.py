@@ -40,6 +40,8 @@ from roadwatch.streaming.detectors import (
     stream_speed_fines,
 )
 from roadwatch.streaming.replay import END_TIME
+from roadwatch.streaming.running import Running
+from roadwatch.streaming.stops import split_accidents
 
 LANDED_LINE_SCHEMA = T.StructType(
     list(REPORT_LINE_SCHEMA.fields)
@@ -96,21 +98,6 @@ def start_query(df: DataFrame, fmt: str, path: str, checkpoint: str, once: bool
     return writer.start()
 
 
-class Running:
-    """A set of running queries, driven step by step."""
-
-    def __init__(self, queries: list):
-        self.queries = queries
-
-    def process_available(self) -> None:
-        for q in self.queries:
-            q.processAllAvailable()
-
-    def stop(self) -> None:
-        for q in self.queries:
-            q.stop()
-
-
 class _StreamJob:
     def __init__(self, spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
                  lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None):
@@ -137,24 +124,40 @@ class _StreamJob:
             start_query(average_speed_fine_lines(stream_average_speed_fines(reports, lateness=self.lateness)),
                         "text", os.path.join(self.output_dir, AVERAGE_SPEED_FINES_FILE),
                         os.path.join(self.checkpoint_dir, "avgspeedfines"), once),
-            start_query(accident_lines(stream_accidents(reports, order)), "text",
-                        os.path.join(self.output_dir, ACCIDENTS_FILE),
-                        os.path.join(self.checkpoint_dir, "accidents"), once),
+            self._accident_query(reports, order, once),
         ])
 
+    def _accident_query(self, reports: DataFrame, order: tuple[str, ...], once: bool):
+        return start_query(accident_lines(stream_accidents(reports, order)), "text",
+                           os.path.join(self.output_dir, ACCIDENTS_FILE),
+                           os.path.join(self.checkpoint_dir, "accidents"), once)
+
     def run_available(self) -> None:
         """Process everything landed so far and stop."""
-        running = self.start(once=True)
-        for q in running.queries:
-            q.awaitTermination()
+        self.start(once=True).await_end()
 
 
 class ReportStreamJob(_StreamJob):
-    """The job on typed reports landing as Parquet files."""
+    """The job on typed reports landing as Parquet files.
+
+    With ``split_vehicles``, the accident reporter keeps its state in a table, and
+    splits a vehicle that sends much of a micro-batch over tasks; without, in
+    Spark's keyed state, which costs less where no vehicle stands out.
+    """
+
+    def __init__(self, *args, split_vehicles: bool = False, **options):
+        super().__init__(*args, **options)
+        self.split_vehicles = split_vehicles
 
     def _reports(self):
         return read_report_stream(self.spark, self.source, self.max_files_per_trigger), ("arrival",)
 
+    def _accident_query(self, reports, order, once):
+        if not self.split_vehicles:
+            return super()._accident_query(reports, order, once)
+        stream = split_accidents(reports, self.output_dir, os.path.join(self.checkpoint_dir, "split-accidents"), lines_as=ACCIDENTS_FILE)
+        return stream.start(once).queries[0]
+
 
 class LineStreamJob(_StreamJob):
     """The job on raw lines landing file by file, with a quarantine table."""
@@ -205,8 +208,7 @@ class LineIngestStream:
 
     def run_available(self) -> None:
         """Process everything landed so far and stop."""
-        for q in self.start(once=True).queries:
-            q.awaitTermination()
+        self.start(once=True).await_end()
 
 
 def read_outputs(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from roadwatch.session import work_folder
 from roadwatch.sources import tables
 from roadwatch.streaming import detectors as sd
+from roadwatch.streaming.carried import CarriedStream
 from roadwatch.streaming.job import (
     LANDED_LINE_SCHEMA,
     LineIngestStream,
@@ -29,6 +31,7 @@ from roadwatch.streaming.job import (
     read_report_stream,
     start_query,
 )
+from roadwatch.streaming.lateness import late_drops
 from roadwatch.streaming.replay import (
     ReportReplay,
     TextReplay,
@@ -36,6 +39,7 @@ from roadwatch.streaming.replay import (
     drive,
     drive_chain,
 )
+from roadwatch.streaming.stops import open_stops, stops
 from roadwatch.streaming.text_lines import TextLineStream
 
 
@@ -72,6 +76,30 @@ def stream_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single(spark, tables_dir, "stream-accidents", sd.stream_accidents)
 
 
+def _carried(spark: SparkSession, tables_dir: str, name: str, build: Callable[..., CarriedStream]) -> CarriedStream:
+    """Replay the stored reports into a stream that carries a table between its batches."""
+    work = work_folder(spark, name)
+    source = ReportReplay(tables.position_reports(spark, tables_dir), work)
+    stream = build(read_report_stream(spark, source.landing), os.path.join(work, "out"), os.path.join(work, "checkpoint"))
+    running = stream.start()
+    try:
+        source.run(running.process_available, finish=False)
+    finally:
+        running.stop()
+    return stream
+
+
+def stream_late_drops(spark: SparkSession, tables_dir: str, allowance: int = 600) -> DataFrame:
+    """Per delivery batch, the zone reports that would come too late for an average-speed control that waits ten minutes."""
+    return _carried(spark, tables_dir, "late-drops", partial(late_drops, allowance=allowance)).results(spark, "counts")
+
+
+def stream_stops(spark: SparkSession, tables_dir: str, silence: int = 900) -> DataFrame:
+    """Each stop once, as it ends: the vehicle moved, fell silent for 15 minutes, or was still there at the end."""
+    stream = _carried(spark, tables_dir, "stops", partial(stops, silence=silence))
+    return stream.results(spark, "stops").unionByName(open_stops(stream.carried(spark)))
+
+
 def telematics_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three-result job as continuous queries on the report stream."""
     work = work_folder(spark, "stream-job")

@@ -32,7 +32,7 @@ def _duck(folder, name):
 
 
 def test_every_statement_has_a_query():
-    assert set(sql_files()) - set(BATCH_QUERIES) <= {"telematics_stream_job"}
+    assert set(sql_files()) - set(BATCH_QUERIES) <= {"telematics_stream_job", "stream_late_drops"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
