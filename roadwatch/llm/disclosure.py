@@ -104,18 +104,12 @@ class TermFilter:
         slot = F.pmod(F.xxhash64("term"), F.lit(SLOTS)).cast("int").alias("slot")
         marked = np.zeros(SLOTS, bool)
         marked[terms.select(slot).distinct().toPandas()["slot"].to_numpy()] = True
-        self.bits = np.packbits(marked).tobytes()
-        self.known: dict[str, bool] = {}
+        self.marked = marked.tobytes()
 
     def among(self, text: str) -> set[str]:
         """The words of ``text``, in lower case, that may be terms."""
-        words = {word.lower() for word in set(TERM.findall(text))}
-        if len(self.known) > 200_000:
-            self.known.clear()
-        for word in words - self.known.keys():
-            slot = np.int64(np.uint64(xxhash.xxh64_intdigest(word, seed=42))) % SLOTS
-            self.known[word] = bool(self.bits[slot >> 3] >> (7 - (slot & 7)) & 1)
-        return {word for word in words if self.known[word]}
+        marked, slot = self.marked, xxhash.xxh64_intdigest
+        return {word for word in map(str.lower, set(TERM.findall(text))) if marked[slot(word, 42) % SLOTS]}
 
 
 def find_identifiers(docs: DataFrame) -> DataFrame:
