@@ -6,7 +6,9 @@ vocabulary's ranked merges.  Every pre-token has a segment tree over the ranks
 of its adjacent symbol pairs: the root holds the leftmost lowest-rank merge,
 and applying it updates three leaves and their paths, until no pair can merge.
 The trees of all new pre-tokens of a batch are kept in one array and advance
-together; pre-tokens seen before come from a bounded per-worker memory.
+together; pre-tokens seen before come from a bounded per-worker memory.  A very
+long pre-token is merged in blocks: a sequence of tokens is the right one if every
+two neighbours are, so only the seams between blocks are merged again.
 
 Defined results: a null text has no ids (null); an empty text has an empty
 list.  Strings of added tokens inside a text become their own id, as in the
@@ -20,6 +22,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -28,9 +31,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 NO_MERGE = np.int64(2**62)
-REMEMBERED = 400_000  # pre-tokens a worker remembers before it starts anew
-CHUNK_CHARS = 1_000_000  # text handled at once; a single longer text is its own chunk
+REMEMBERED = 100_000  # pre-tokens a worker remembers before it starts anew
+CHUNK_CHARS = 500_000  # text handled at once; a single longer text is its own chunk
 TREE_CELLS = 400_000  # leaves of the segment trees that advance together
+LONG = 4_096  # bytes of a pre-token that are merged as one
+SEAM = 16  # tokens merged again on either side of a seam, to begin with
 
 # The pre-token pattern of byte-level BPE vocabularies, in exact Unicode classes ...
 EXACT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -169,10 +174,31 @@ class ByteBpe:
         ends = np.cumsum(kept.sum(axis=1)) * 4
         return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def _merge_long(self, word: bytes) -> bytes:
+        """Ids of a byte string of any length."""
+        step, ids = TREE_CELLS // LONG, []
+        for k in range(0, len(word), LONG * step):
+            blocks = [word[b : b + LONG] for b in range(k, min(len(word), k + LONG * step), LONG)]
+            for block in self._merge(blocks, LONG):
+                self._append(ids, np.frombuffer(block, "<u4").tolist())
+        return np.array(ids, "<u4").tobytes()
+
+    def _append(self, ids: list[int], block: list[int]) -> None:
+        """Add the ids of the next block, merging the seam until its outer tokens stay as they were."""
+        seam = SEAM
+        while ids:
+            left, right = ids[-seam:], block[:seam]
+            text = b"".join(self.token_bytes[i] for i in left + right)
+            width = 1 << (len(text) - 1).bit_length()
+            merged = np.frombuffer(self._merge([text], max(2, width))[0], "<u4").tolist()
+            if (len(left) == len(ids) or merged[0] == left[0]) and (len(right) == len(block) or merged[-1] == right[-1]):
+                ids[-seam:], block = merged, block[seam:]
+                break
+            seam *= 2
+        ids.extend(block)
+
     def _learn(self, parts: set[str]) -> None:
         """Encode pre-tokens that are not remembered yet."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         by_width: dict[int, list[str]] = {}
         for part in parts:
             if part in self.known:
@@ -181,6 +207,9 @@ class ByteBpe:
                 self.known[part] = np.array([self.added[part]], "<u4").tobytes()
                 continue
             size = len(part) if part.isascii() else len(part.encode("utf-8", "replace"))
+            if size > LONG:
+                self.known[part] = self._merge_long(part.encode("utf-8", "replace"))
+                continue
             by_width.setdefault(max(2, 1 << (size - 1).bit_length()), []).append(part)
         for width, group in by_width.items():
             step = max(1, TREE_CELLS // width)
@@ -188,7 +217,7 @@ class ByteBpe:
                 some = group[k : k + step]
                 self.known.update(zip(some, self._merge([p.encode("utf-8", "replace") for p in some], width)))
 
-    def encode_bytes(self, texts: list[str | None]) -> list[bytes]:
+    def encode_bytes(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         out: list[bytes] = []
         waiting: list[list[str]] = []
@@ -210,6 +239,9 @@ class ByteBpe:
             self.known.clear()
         self._learn(new)
         out.extend(b"".join(map(self.known.__getitem__, parts)) for parts in waiting)
+        for part in new:
+            if len(part) > LONG // 4:
+                del self.known[part]
 
     def decode(self, ids: np.ndarray) -> str:
         token = self.token_bytes
@@ -243,7 +275,7 @@ def encode(spark: SparkSession, text: Column | str, tokenizer: str | None = None
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        ids = worker_model(shared).encode_bytes(texts.to_pylist())
+        ids = worker_model(shared).encode_bytes(text.as_py() for text in texts)
         ends = np.cumsum([0, *map(len, ids)]) // 4
         values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
         missing = texts.is_null() if texts.null_count else None
