@@ -6,9 +6,10 @@ A conversation is a row of turns, each rendered as one line-framed block::
     text<|end|>
 
 Texts and roles may hold anything, control strings included.  Every block is
-therefore parsed again by a deterministic parser right after it is rendered.  If
-the parser does not return the role and text that went in, the conflicting
-control strings are escaped and the block is parsed again, until both agree.
+therefore parsed again by a deterministic parser right after it is rendered.  Its
+control strings must be those of its frame alone, and its role and text those that
+went in.  Otherwise the conflicting content is escaped and the block parsed again,
+until both agree.  So no text can open or close a turn, whoever reads the output.
 Blocks are self-delimiting, so the joined blocks of a conversation parse to its
 turns, and a conversation of any length is formatted one turn at a time.
 
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 TURN, END, LINE = "<|turn|>", "<|end|>", "<|line|>"
 # Inside a role or text, a control string gets one backslash more than it has.
 CONTROL = re.compile(r"<(\\*)\|(turn|end|line)\|>")
+MARKER = re.compile(r"<\|(turn|end|line)\|>")
 ESCAPED = re.compile(r"<(\\*)\\\|(turn|end|line)\|>")
 BLOCK = re.compile(r"<\|turn\|>([^\n]*)\n(.*?)<\|end\|>", re.DOTALL)
 
@@ -59,7 +61,8 @@ def render(role: str, text: str) -> tuple[str, int, int]:
     for written_role, written in ((role, text), (role, escape(text)), (escape(role).replace("\n", LINE), escape(text))):
         head = f"{TURN}{written_role}\n"
         block = f"{head}{written}{END}"
-        if parse(block) == [(role, text)]:
+        frame = ["turn", *["line"] * role.count("\n"), "end"]
+        if MARKER.findall(block) == frame and parse(block) == [(role, text)]:
             return block, len(head), len(head) + len(written)
     raise ValueError(f"the turn of {role!r} does not survive formatting")
 
