@@ -92,11 +92,13 @@ def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
-def depleted(docs: DataFrame, host: str = "source", text: str = "text", max_documents: int = 100, max_share: float = 0.01, min_left: float = 0.2) -> DataFrame:
+def depleted(docs: DataFrame, host: str = "source", text: str = "text", max_documents: int = 100, max_share: float = 0.01, min_left: float = 0.2, keep_first: bool = False) -> DataFrame:
     """``body`` (see ``body_key``) of each document with less than ``min_left`` of its words left without boilerplate.
 
     A line is boilerplate in a host when more than ``max_documents`` distinct
-    documents, and more than ``max_share`` of the host's, hold it.
+    documents, and more than ``max_share`` of the host's, hold it.  With
+    ``keep_first``, one of these documents keeps the line: where a text has many near
+    copies, one of them is then not depleted.
     """
 
     def bare(line: Column) -> Column:
@@ -114,11 +116,12 @@ def depleted(docs: DataFrame, host: str = "source", text: str = "text", max_docu
     # The text is split into lines once; what follows reads this small table.
     held = snapshot(held)
     # Counted in two steps, so that a line that many documents share is summed before it is shuffled.
-    documents = held.groupBy("host", "line", "document").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.sum("one").alias("documents"))
+    documents = held.groupBy("host", "line", "document").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.sum("one").alias("documents"), F.min("document").alias("first"))
     hosts = held.groupBy("host", "document").agg(F.lit(1).alias("one")).groupBy("host").agg(F.sum("one").alias("all_documents"))
     frequent = documents.where(F.col("documents") > max_documents).join(hosts, "host")
-    frequent = frequent.where(F.col("documents") > max_share * F.col("all_documents")).select("host", "line")
-    found = held.join(sized_broadcast(frequent), ["host", "line"]).groupBy("body", "line").agg(F.max("words").alias("words"), F.max("all_words").alias("all_words"))
+    frequent = frequent.where(F.col("documents") > max_share * F.col("all_documents")).select("host", "line", "first")
+    counts = F.col("document") != F.col("first") if keep_first else F.lit(True)
+    found = held.join(sized_broadcast(frequent), ["host", "line"]).where(counts).groupBy("body", "line").agg(F.max("words").alias("words"), F.max("all_words").alias("all_words"))
     lost = found.groupBy("body").agg(F.sum("words").alias("lost"), F.max("all_words").alias("all_words"))
     return lost.where(F.col("all_words") - F.col("lost") < min_left * F.col("all_words")).select("body")
 
@@ -128,17 +131,17 @@ def body_key(host: str, text: str) -> Column:
     return F.xxhash64(F.col(host), F.col(text))
 
 
-def judge(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """``docs`` with ``MEASURES``, ``base_failed`` and ``kept``."""
+def judge(docs: DataFrame, host: str = "source", text: str = "text", keep_first: bool = False) -> DataFrame:
+    """``docs`` with ``MEASURES``, ``base_failed`` and ``kept``; for ``keep_first`` see ``depleted``."""
     measured = measure(docs.withColumn("_body_key", body_key(host, text)), text)
-    rejected = sized_broadcast(depleted(docs, host, text)).withColumn("_depleted", F.lit(True))
+    rejected = sized_broadcast(depleted(docs, host, text, keep_first=keep_first)).withColumn("_depleted", F.lit(True))
     joined = measured.join(rejected, measured["_body_key"] == rejected["body"], "left")
     kept = ~base_failed() & F.col("_depleted").isNull()
     columns = [measured[f"`{c}`"] for c in measured.columns if c not in ("base_failed", "kept", "_body_key")]
     return joined.select(*columns, base_failed().alias("base_failed"), kept.alias("kept"))
 
 
-def keep_good(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, host: str = "source", text: str = "text", keep_first: bool = False) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, unchanged."""
     rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), F.col(text).alias("text"))
-    return judge(rows, "host", "text").where("kept").select("row.*")
+    return judge(rows, "host", "text", keep_first).where("kept").select("row.*")
