@@ -67,27 +67,33 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _golay_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Remainder of each 23-bit value by the generator, and the flips that turn a remainder's values into codewords."""
-    remainder = np.zeros(1 << 23, np.uint16)
-    rest = 1
-    for bit in range(23):
-        remainder[1 << bit : 2 << bit] = remainder[: 1 << bit] ^ rest
+def _golay_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Remainders by the generator, and the flips that turn a remainder's values into codewords.
+
+    The remainders of the low 12 and the high 11 bits add up to that of all 23.
+    """
+    single, rest = [], 1
+    for _ in range(23):
+        single.append(rest)
         rest = rest << 1
         rest = rest ^ GOLAY if rest & 0x800 else rest
+    low, high = np.zeros(1 << 12, np.uint16), np.zeros(1 << 11, np.uint16)
+    for table, remainders in ((low, single[:12]), (high, single[12:])):
+        for bit, remainder in enumerate(remainders):
+            table[1 << bit : 2 << bit] = table[: 1 << bit] ^ remainder
     flips = np.zeros(2048, np.uint32)
     for weight in (1, 2, 3):
         for bits in combinations(range(23), weight):
             value = sum(1 << b for b in bits)
-            flips[remainder[value]] = value
-    return remainder, flips
+            flips[low[value & 0xFFF] ^ high[value >> 12]] = value
+    return low, high, flips
 
 
 def nearest_anchor(half: np.ndarray) -> np.ndarray:
     """The codeword that covers each 32-bit value."""
-    remainder, flips = _golay_tables()
+    low, high, flips = _golay_tables()
     golay = half & 0x7FFFFF
-    golay = golay ^ flips[remainder[golay]]
+    golay = golay ^ flips[low[golay & 0xFFF] ^ high[golay >> 12]]
     hamming = (half >> 23) & 0x7F
     syndrome = np.zeros_like(hamming)
     for bit in range(7):
