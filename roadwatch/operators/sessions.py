@@ -27,6 +27,7 @@ def number_sessions(
     keys: Sequence[str] = VEHICLE_KEY,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     hot: HotKeys | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per (key, time, seg) cells with a ``session`` number per key.
 
@@ -34,11 +35,11 @@ def number_sessions(
     second and segment with speeds summing to ``spd_sum``.  A session starts
     at a key's first report and wherever the time exceeds the previous
     report's time by more than ``gap`` seconds; reports at the same second
-    always share a session.
+    always share a session.  ``extra`` holds further aggregates per cell.
     """
     keys = list(keys)
     cells = reports.groupBy(*keys, "time", "seg").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("spd").alias("spd_sum")
+        F.count(F.lit(1)).alias("n"), F.sum("spd").alias("spd_sum"), *extra
     )
     seq = KeyedSequence(cells, keys, ["time", "seg"], chunk_rows=chunk_rows, source=reports, hot=hot)
     seq = seq.with_previous(["time"], 1)
@@ -55,11 +56,12 @@ def end_times(ends: tuple[int, int]) -> list[Column]:
     return [f(t).alias(f"_{name}_{end}") for end, t in zip(("low", "high"), times) for name, f in (("first", F.min), ("last", F.max))]
 
 
-def session_figures(cells: DataFrame, keys: Sequence[str] = VEHICLE_KEY, ends: tuple[int, int] = (52, 56)) -> DataFrame:
+def session_figures(cells: DataFrame, keys: Sequence[str] = VEHICLE_KEY, ends: tuple[int, int] = (52, 56),
+                    extra: Sequence[Column] = ()) -> DataFrame:
     """One row per session: bounds, size, coverage and mean speed.
 
     ``avg_spd`` is the plain mean of the reported speeds over all the
-    session's reports, unrounded.
+    session's reports, unrounded.  ``extra`` holds further aggregates per session.
     """
     keys = list(keys)
     return cells.groupBy(*keys, SESSION).agg(
@@ -69,6 +71,7 @@ def session_figures(cells: DataFrame, keys: Sequence[str] = VEHICLE_KEY, ends: t
         F.count_distinct("seg").cast("int").alias("segments"),
         (F.sum("spd_sum") / F.sum("n")).alias("avg_spd"),
         *end_times(ends),
+        *extra,
     )
 
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.parsing import reject_reason
 from roadwatch.operators import accidents as acc
-from roadwatch.operators import audits, detectors, speed_impact, summaries
+from roadwatch.operators import audits, crosschecks, detectors, speed_impact, summaries
 from roadwatch.operators.reports import clean_reports
 from roadwatch.operators.sequence import HotKeys
-from roadwatch.plans import jobs
+from roadwatch.plans import jobs, upkeep
 from roadwatch.schema import (
     ACCIDENTS_FILE,
     AVERAGE_SPEED_FINES_FILE,
@@ -160,6 +160,11 @@ def approx_zone_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return summaries.approx_zone_speed_quantiles(detectors.zone_passes(_reports(spark, tables_dir)))
 
 
+def ramp_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journeys from each entry ramp to each exit ramp, with their mean duration."""
+    return crosschecks.ramp_journeys(_reports(spark, tables_dir))
+
+
 # -- audits -------------------------------------------------------------------
 
 def report_range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,6 +192,16 @@ def overreporting_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.overreporting_vehicles(_reports(spark, tables_dir))
 
 
+def section_speed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete zone passes: the mean reported speed beside the speed over the distance."""
+    return crosschecks.section_speed_check(_reports(spark, tables_dir))
+
+
+def shared_vehicle_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle ids that report from two highways or directions at once."""
+    return crosschecks.shared_vehicle_ids(_reports(spark, tables_dir))
+
+
 # -- line ingest --------------------------------------------------------------
 
 def ingest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,3 +325,10 @@ def telematics_job_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def telematics_job_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job from raw lines with accident windows in line arrival order."""
     return _lines_job(spark, tables_dir, "job-arrival", accident_order="arrival")
+
+
+def corrected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overwrite the result files from clean reports; returns the lines that this changes."""
+    work = work_folder(spark, "corrected-results")
+    lines, files = tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir)
+    return upkeep.correct_results(lines, files, os.path.join(work, "out"), os.path.join(work, "work"))

@@ -18,7 +18,7 @@ from roadwatch.operators.accidents import accidents
 from roadwatch.operators.detectors import average_speed_fines, speed_fines
 from roadwatch.operators.reports import clean_reports
 from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, HotKeys
-from roadwatch.plans.jobs import read_results, write_results
+from roadwatch.plans.jobs import read_results, run_on_lines, write_results
 from roadwatch.schema import (
     ACCIDENT_COLUMNS,
     ACCIDENTS_FILE,
@@ -29,6 +29,7 @@ from roadwatch.schema import (
     VEHICLE_KEY,
 )
 from roadwatch.session import checkpoint_root
+from roadwatch.sources.clean_table import build_clean_table
 from roadwatch.sources.csv_sink import accident_lines, average_speed_fine_lines, read_lines, speed_fine_lines, write_lines
 from roadwatch.sources.releases import Releases
 
@@ -71,7 +72,24 @@ def update_results(reports: DataFrame, delivered: DataFrame, releases: Releases,
 
 def changed_lines(spark: SparkSession, before: str, after: str) -> DataFrame:
     """Lines whose number differs between two releases: file, line, copies_before, copies_after."""
-    old = read_results(spark, before).withColumns({"b": F.lit(1), "a": F.lit(0)})
-    new = read_results(spark, after).withColumns({"b": F.lit(0), "a": F.lit(1)})
+    return compare_lines(read_results(spark, before), read_results(spark, after))
+
+
+def compare_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines (file, line) whose number differs between two results: file, line, copies_before, copies_after."""
+    old, new = before.withColumns({"b": F.lit(1), "a": F.lit(0)}), after.withColumns({"b": F.lit(0), "a": F.lit(1)})
     counted = old.unionByName(new).groupBy("file", "line").agg(F.sum("b").alias("copies_before"), F.sum("a").alias("copies_after"))
     return counted.where("copies_before != copies_after")
+
+
+def correct_results(lines: DataFrame, files: DataFrame, output_dir: str, work_dir: str) -> DataFrame:
+    """Write the three result files from every accepted line, then overwrite them from clean reports only.
+
+    Returns the lines that retried uploads, repeated reports and impossible values had
+    changed: file, line, copies_before, copies_after.
+    """
+    checkpoint_root(lines.sparkSession)
+    # Kept, because the files below it are overwritten.
+    before = run_on_lines(lines, output_dir, os.path.join(work_dir, "accepted")).checkpoint()
+    write_results(build_clean_table(lines, files, os.path.join(work_dir, "clean")), output_dir)
+    return compare_lines(before, read_results(lines.sparkSession, output_dir))
