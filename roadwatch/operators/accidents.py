@@ -21,7 +21,7 @@ that differs from the first in some field, or time1 when none does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators.reports import clean_reports
@@ -47,20 +47,43 @@ def _ordered(distinct: DataFrame, chunk_rows: int, source: DataFrame,
                          source=source, hot=hot)
 
 
+def _starts_run() -> Column:
+    return F.col("prev1").isNull() | (F.col("prev1.pos") != F.col("pos"))
+
+
+def _numbered_runs(reports: DataFrame, chunk_rows: int, hot: HotKeys | None) -> KeyedSequence:
+    """Distinct reports in event order, with the number (``_run``) of their stretch at one position."""
+    seq = _ordered(distinct_reports(reports), chunk_rows, clean_reports(reports), hot)
+    return seq.with_previous(["pos"], 1).with_running(_starts_run().cast("int"), "_run")
+
+
 def _position_runs(reports: DataFrame, chunk_rows: int, hot: HotKeys | None) -> DataFrame:
     """Every maximal stretch of reports at one position, numbered (``_run``) per vehicle, highway and direction."""
-    seq = _ordered(distinct_reports(reports), chunk_rows, clean_reports(reports), hot)
-    seq = seq.with_previous(["pos"], 1)
-    starts = (F.col("prev1").isNull() | (F.col("prev1.pos") != F.col("pos"))).cast("int")
-    cells = seq.with_running(starts, "_run").result()
     first = F.min(F.struct(*[F.col(c) for c in EVENT_ORDER]))
-    return cells.groupBy(*VEHICLE_KEY, "_run").agg(
+    return _numbered_runs(reports, chunk_rows, hot).result().groupBy(*VEHICLE_KEY, "_run").agg(
         first.alias("_first"),
         F.max("time").alias("end_time"),
         F.sum("copies").alias("reports"),
     )
 
 
+def known_stops(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                run_length: int = RUN_LENGTH, hot: HotKeys | None = None) -> DataFrame:
+    """When each stopped run is known: from its ``run_length``-th report to its last.
+
+    Columns: vid, xway, dir, seg (first report's), known_time, end_time.
+    """
+    seq = _numbered_runs(reports, chunk_rows, hot).with_running("copies", "_seen")
+    seq = seq.with_running(F.when(_starts_run(), F.col("_seen") - F.col("copies")), "_before", how="max")
+    enough = F.col("_seen") - F.col("_before") >= run_length
+    runs = seq.result().groupBy(*VEHICLE_KEY, "_run").agg(
+        F.min(F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("_first"),
+        F.min(F.when(enough, F.col("time"))).alias("known_time"),
+        F.max("time").alias("end_time"),
+    )
+    return runs.where("known_time is not null").select(*VEHICLE_KEY, F.col("_first.seg").alias("seg"), "known_time", "end_time")
+
+
 def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                  run_length: int = RUN_LENGTH, hot: HotKeys | None = None) -> DataFrame:
     """Stretches of at least ``run_length`` consecutive reports at one position.

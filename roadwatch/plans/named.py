@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.parsing import reject_reason
 from roadwatch.operators import accidents as acc
-from roadwatch.operators import audits, crosschecks, detectors, speed_impact, summaries
+from roadwatch.operators import audits, crosschecks, detectors, speed_impact, stops_ahead, summaries
 from roadwatch.operators.reports import clean_reports
 from roadwatch.operators.sequence import HotKeys
 from roadwatch.plans import jobs, upkeep
@@ -67,6 +67,11 @@ def accident_speed_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed_impact.accident_speed_impact(_reports(spark, tables_dir))
 
 
+def accident_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each trip first comes within four segments of a stopped vehicle."""
+    return stops_ahead.accident_warnings(_reports(spark, tables_dir), reach=4)
+
+
 def zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports inside the average-speed zone, segments 52-56."""
     return detectors.zone_reports(_reports(spark, tables_dir))
