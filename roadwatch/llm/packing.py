@@ -18,6 +18,8 @@ or above the capacity is an error.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,17 +29,9 @@ from roadwatch.llm.bpe import share_tokenizer
 from roadwatch.llm.frames import snapshot
 from roadwatch.llm.token_ids import TokenIds
 
-_ENCODERS: dict[str, TokenIds] = {}
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
-def _encoder(shared) -> TokenIds:
-    digest, text = shared.value
-    if digest not in _ENCODERS:
-        _ENCODERS[digest] = TokenIds(text)
-    return _ENCODERS[digest]
-
-
 def document_pieces(spark: SparkSession, text: Column | str, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None) -> Column:
     """The pieces of each text: its ids and ``end_id``, cut from the end into ``capacity`` ids.
 
@@ -48,8 +42,12 @@ def document_pieces(spark: SparkSession, text: Column | str, capacity: int = 102
     shared = share_tokenizer(spark, tokenizer)
 
     @F.arrow_udf(PIECES)
-    def cut(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared)
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = TokenIds(shared.value[1])  # 30 MB, which the worker gives back with the task
+        for texts in batches:
+            yield cut_texts(encoder, texts)
+
+    def cut_texts(encoder: TokenIds, texts: pa.Array) -> pa.Array:
         ends, rows = [0], []
         for text in texts:
             ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
