@@ -2,7 +2,7 @@
 
 Each function stages the stored history once (one parallel write, split by
 delivery step), starts the streaming queries on an empty landing folder,
-then lands the history step by step, waiting after each step until the
+then lands the history in delivery order, waiting after each landing until the
 queries have processed it.  The replay ends with the end-of-input marker.
 What the queries wrote is read back and returned.  Folders live under the
 session's shared work area.
@@ -33,6 +33,7 @@ from roadwatch.streaming.job import (
 )
 from roadwatch.streaming.lateness import late_drops
 from roadwatch.streaming.replay import (
+    CATCH_UP_LANDINGS,
     ReportReplay,
     TextReplay,
     delivered_file_order,
@@ -114,7 +115,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered, validated, and written to a typed table or the quarantine.
     Returns the typed table, keyed by the stored line ids."""
     work = work_folder(spark, "stream-ingest")
-    source = TextReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work)
+    source = TextReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work, CATCH_UP_LANDINGS)
     text = TextLineStream(spark, source.landing, os.path.join(work, "delivered"),
                           os.path.join(work, "checkpoint", "text"))
     ingest = LineIngestStream(
@@ -145,7 +146,7 @@ def telematics_stream_from_lines(spark: SparkSession, tables_dir: str) -> DataFr
     """The whole job as a stream on raw CSV files as they land: numbered,
     validated (rejects to the quarantine), detected, appended."""
     work = work_folder(spark, "stream-from-lines")
-    source = TextReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work)
+    source = TextReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work, CATCH_UP_LANDINGS)
     text = TextLineStream(spark, source.landing, os.path.join(work, "delivered"),
                           os.path.join(work, "checkpoint", "text"))
     job = LineStreamJob(

@@ -3,9 +3,13 @@
 A streaming job reads a landing folder.  To run it on history, the stored
 reports (or lines) are written into that folder one delivery step at a time
 (one batch of reports, or one delivered file of lines), and after each step
-the job processes what landed (``trigger(availableNow=True)``).  Every step
-is one micro-batch per query, so the job sees the feed in delivery order,
-exactly as it would have live.
+the job processes what landed.  Every landing is one micro-batch per query, so
+the job sees the feed in delivery order, exactly as it would have live.
+
+A micro-batch costs some seconds however little it holds, so a long history of
+small deliveries is replayed in a given number of landings: each one holds
+successive deliveries, as when a job that was down catches up.  Jobs whose results
+depend on the deliveries themselves get one at a time.
 
 Bounded replays of reports end with an end-of-input marker: a report without
 a vehicle, which no detector counts, far in the future, landed twice.  The
@@ -27,6 +31,8 @@ from pyspark.sql import types as T
 from roadwatch.operators.sequence import rank_over_all
 from roadwatch.schema import DELIVERED_REPORT_SCHEMA
 
+# Landings in which a stored history is replayed to jobs that need no single deliveries.
+CATCH_UP_LANDINGS = 12
 # The end-of-input marker's time, beyond any real span.
 END_TIME = 2_000_000_000
 END_ARRIVAL = 9_223_372_036_854_775_807
@@ -73,18 +79,40 @@ def staged_steps(spark: SparkSession, staging: str) -> list[int]:
     return sorted(steps)
 
 
-def release(spark: SparkSession, staging: str, folder: str, step: int,
-            modified_ms: int | None = None) -> None:
-    """Move one staged step into the landing folder: a single directory
-    rename, so a running query sees all of the step or none of it.  With
-    ``modified_ms``, the step's files get that modification time first (the
+def grouped_steps(spark: SparkSession, staging: str, steps: list[int], landings: int | None) -> list[list[int]]:
+    """``steps`` cut into at most ``landings`` stretches of similar size in bytes, or (None) one by one."""
+    if landings is None:
+        return [[step] for step in steps]
+    sizes = []
+    for step in steps:
+        fs, path, _ = _fs(spark, os.path.join(staging, f"_step={step}"))
+        sizes.append(fs.getContentSummary(path).getLength())
+    groups, held, enough = [], 0, sum(sizes) / landings
+    for step, size in zip(steps, sizes):
+        if not groups or held >= enough:
+            groups.append([])
+            held = 0
+        groups[-1].append(step)
+        held += size
+    return groups
+
+
+def release(spark: SparkSession, staging: str, folder: str, steps: list[int],
+            modified_ms: dict[int, int] | None = None) -> None:
+    """Move staged steps into the landing folder: a single directory
+    rename, so a running query sees all of them or none.  With
+    ``modified_ms``, each step's files get that modification time first (the
     time the files were originally delivered)."""
-    fs, source, jvm = _fs(spark, os.path.join(staging, f"_step={step}"))
-    if modified_ms is not None:
-        for status in fs.listStatus(source):
-            fs.setTimes(status.getPath(), int(modified_ms), -1)
+    fs, landing, jvm = _fs(spark, os.path.join(staging, f"_landing={steps[0]}"))
+    fs.mkdirs(landing)
+    for step in steps:
+        source = jvm.org.apache.hadoop.fs.Path(staging, f"_step={step}")
+        if modified_ms is not None and step in modified_ms:
+            for status in fs.listStatus(source):
+                fs.setTimes(status.getPath(), int(modified_ms[step]), -1)
+        fs.rename(source, jvm.org.apache.hadoop.fs.Path(landing, f"step={step:09d}"))
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
-    fs.rename(source, jvm.org.apache.hadoop.fs.Path(folder, f"step={step:09d}"))
+    fs.rename(landing, jvm.org.apache.hadoop.fs.Path(folder, f"from-{steps[0]:09d}"))
 
 
 def replay(
@@ -94,14 +122,15 @@ def replay(
     after_each: Callable[[int], None] | None = None,
     steps: Iterable[int] | None = None,
     modified_ms: dict[int, int] | None = None,
+    landings: int | None = None,
 ) -> list[int]:
-    """Land staged steps in ascending order, calling ``after_each(step)``
-    after each one has landed."""
+    """Land staged steps in ascending order, one by one or in so many
+    ``landings``, calling ``after_each(last step)`` after each landing."""
     chosen = list(steps) if steps is not None else staged_steps(spark, staging)
-    for step in chosen:
-        release(spark, staging, folder, step, (modified_ms or {}).get(step))
+    for group in grouped_steps(spark, staging, chosen, landings):
+        release(spark, staging, folder, group, modified_ms)
         if after_each is not None:
-            after_each(step)
+            after_each(group[-1])
     return chosen
 
 
@@ -149,17 +178,18 @@ def stage_text_files(lines: DataFrame, files: DataFrame, staging: str) -> dict[i
 
 class ReportReplay:
     """Stored reports (with ``arrival`` and ``batch``) replayed batch by
-    batch into a landing folder under ``work``."""
+    batch, or in so many ``landings``, into a landing folder under ``work``."""
 
-    def __init__(self, reports: DataFrame, work: str):
+    def __init__(self, reports: DataFrame, work: str, landings: int | None = None):
         self.spark = reports.sparkSession
+        self.landings = landings
         self.staging = os.path.join(work, "staging")
         self.landing = os.path.join(work, "landing")
         stage(reports, self.staging, "batch", "arrival")
         make_folder(self.spark, self.landing)
 
     def run(self, after_each: Callable[[], None], steps=None, finish: bool = True) -> None:
-        replay(self.spark, self.staging, self.landing, lambda _: after_each(), steps)
+        replay(self.spark, self.staging, self.landing, lambda _: after_each(), steps, landings=self.landings)
         if finish:
             for name in ("end-of-input", "end-of-input-close"):
                 land_end_of_input(self.spark, self.landing, name)
@@ -168,10 +198,12 @@ class ReportReplay:
 
 class TextReplay:
     """Stored lines replayed as text files, one per delivered file, each
-    dated with its original delivery time, into a landing folder."""
+    dated with its original delivery time, into a landing folder: file by
+    file, or in so many ``landings``."""
 
-    def __init__(self, lines: DataFrame, files: DataFrame, work: str):
+    def __init__(self, lines: DataFrame, files: DataFrame, work: str, landings: int | None = None):
         self.spark = lines.sparkSession
+        self.landings = landings
         self.staging = os.path.join(work, "staging")
         self.landing = os.path.join(work, "landing")
         self.modified_ms = stage_text_files(lines, files, self.staging)
@@ -181,7 +213,7 @@ class TextReplay:
         """Land the files with the given places in delivery order, or all; an empty file lands nothing."""
         staged = staged_steps(self.spark, self.staging)
         chosen = staged if steps is None else [s for s in steps if s in set(staged)]
-        replay(self.spark, self.staging, self.landing, lambda _: after_each(), chosen, self.modified_ms)
+        replay(self.spark, self.staging, self.landing, lambda _: after_each(), chosen, self.modified_ms, self.landings)
 
 
 def drive_chain(source, first, second, close_with: T.StructType | None = None) -> None:
