@@ -21,6 +21,8 @@ that differs from the first in some field, or time1 when none does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,13 +184,13 @@ def accidents(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
 
 
 def accidents_arrival_order(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                            hot: HotKeys | None = None) -> DataFrame:
-    """Alerts over windows of four in delivery order (the ``arrival`` column)."""
+                            hot: HotKeys | None = None, order: Sequence[str] = ("arrival",)) -> DataFrame:
+    """Alerts over windows of four in delivery order, which the ``order`` columns give."""
     lookback = RUN_LENGTH - 1
     fields = ["time", "spd", "lane", "seg", "pos"]
-    clean = clean_reports(reports).select(*REPORT_FIELDS, "arrival")
+    clean = clean_reports(reports).select(*REPORT_FIELDS, *order)
     rows = (
-        KeyedSequence(clean, VEHICLE_KEY, ["arrival"], chunk_rows=chunk_rows, hot=hot)
+        KeyedSequence(clean, VEHICLE_KEY, order, chunk_rows=chunk_rows, hot=hot)
         .with_previous(fields, lookback)
         .result()
     )

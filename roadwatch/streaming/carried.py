@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadwatch.streaming.running import Running
 
@@ -33,7 +34,7 @@ class CarriedStream:
     What ``keep`` returns is computed once and kept while the micro-batch runs.
     """
 
-    def __init__(self, reports: DataFrame, step: Step, carried_schema: str, output_dir: str, checkpoint_dir: str, file_format: str = "parquet"):
+    def __init__(self, reports: DataFrame, step: Step, carried_schema: str | StructType, output_dir: str, checkpoint_dir: str, file_format: str = "parquet"):
         self.reports, self.step, self.carried_schema = reports, step, carried_schema
         self.output_dir, self.checkpoint_dir, self.file_format = output_dir, checkpoint_dir, file_format
         self.carried_dir = os.path.join(checkpoint_dir, "carried")
@@ -66,7 +67,7 @@ class CarriedStream:
 
         try:
             before = spark.read.schema(self.carried_schema).parquet(self._carried_path(number - 1)) if number else spark.createDataFrame([], self.carried_schema)
-            results, carry = self.step(keep(rows), before, keep)
+            results, carry = self.step(rows, before, keep)
             for name, result in results.items():
                 result.write.mode("overwrite").format(self.file_format).save(os.path.join(self.output_dir, name, f"{BATCH_FOLDER}={number}"))
             carry.write.mode("overwrite").parquet(self._carried_path(number))

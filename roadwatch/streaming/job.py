@@ -99,14 +99,22 @@ def start_query(df: DataFrame, fmt: str, path: str, checkpoint: str, once: bool
 
 
 class _StreamJob:
+    """With ``split_vehicles``, the accident reporter keeps the last reports of all vehicles in
+    a table: each micro-batch is an ordinary batch job, and a vehicle that sends much of it
+    is split over tasks.  Without, they are Spark's keyed state, which calls Python once
+    for every vehicle in a micro-batch; that suits small feeds only.
+    """
+
     def __init__(self, spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
-                 lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None):
+                 lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
+                 split_vehicles: bool = True):
         self.spark = spark
         self.source = source
         self.output_dir = output_dir
         self.checkpoint_dir = checkpoint_dir
         self.lateness = lateness
         self.max_files_per_trigger = max_files_per_trigger
+        self.split_vehicles = split_vehicles
 
     def _reports(self) -> tuple[DataFrame, tuple[str, ...]]:
         raise NotImplementedError
@@ -128,6 +136,9 @@ class _StreamJob:
         ])
 
     def _accident_query(self, reports: DataFrame, order: tuple[str, ...], once: bool):
+        if self.split_vehicles:
+            stream = split_accidents(reports, self.output_dir, os.path.join(self.checkpoint_dir, "split-accidents"), lines_as=ACCIDENTS_FILE, order=order)
+            return stream.start(once).queries[0]
         return start_query(accident_lines(stream_accidents(reports, order)), "text",
                            os.path.join(self.output_dir, ACCIDENTS_FILE),
                            os.path.join(self.checkpoint_dir, "accidents"), once)
@@ -138,33 +149,19 @@ class _StreamJob:
 
 
 class ReportStreamJob(_StreamJob):
-    """The job on typed reports landing as Parquet files.
-
-    With ``split_vehicles``, the accident reporter keeps its state in a table, and
-    splits a vehicle that sends much of a micro-batch over tasks; without, in
-    Spark's keyed state, which costs less where no vehicle stands out.
-    """
-
-    def __init__(self, *args, split_vehicles: bool = False, **options):
-        super().__init__(*args, **options)
-        self.split_vehicles = split_vehicles
+    """The job on typed reports landing as Parquet files."""
 
     def _reports(self):
         return read_report_stream(self.spark, self.source, self.max_files_per_trigger), ("arrival",)
 
-    def _accident_query(self, reports, order, once):
-        if not self.split_vehicles:
-            return super()._accident_query(reports, order, once)
-        stream = split_accidents(reports, self.output_dir, os.path.join(self.checkpoint_dir, "split-accidents"), lines_as=ACCIDENTS_FILE)
-        return stream.start(once).queries[0]
-
 
 class LineStreamJob(_StreamJob):
     """The job on raw lines landing file by file, with a quarantine table."""
 
     def __init__(self, spark, source, output_dir, checkpoint_dir, quarantine_dir,
-                 lateness: str = "3 hours", max_files_per_trigger: int | None = None):
-        super().__init__(spark, source, output_dir, checkpoint_dir, lateness, max_files_per_trigger)
+                 lateness: str = "3 hours", max_files_per_trigger: int | None = None,
+                 split_vehicles: bool = True):
+        super().__init__(spark, source, output_dir, checkpoint_dir, lateness, max_files_per_trigger, split_vehicles)
         self.quarantine_dir = quarantine_dir
 
     def _classified(self) -> DataFrame:

@@ -22,6 +22,7 @@ def late_drops(reports: DataFrame, output_dir: str, checkpoint_dir: str, allowan
     low, high = zone
 
     def step(rows: DataFrame, carried: DataFrame, keep: Keep) -> tuple[dict[str, DataFrame], DataFrame]:
+        rows = keep(rows)
         inside = complete() & F.col("seg").between(low, high)
         marked = rows.where("batch is not null").withColumn("_inside", inside)
         newest = marked.groupBy("batch").agg(F.max(F.when(F.col("_inside"), F.col("time"))).alias("newest"))

@@ -40,7 +40,7 @@ from roadwatch.streaming.replay import (
     drive,
     drive_chain,
 )
-from roadwatch.streaming.stops import open_stops, stops
+from roadwatch.streaming.stops import open_stops, split_accidents, stops
 from roadwatch.streaming.text_lines import TextLineStream
 
 
@@ -48,7 +48,7 @@ def _single(spark: SparkSession, tables_dir: str, name: str,
             build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     work = work_folder(spark, name)
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    source = ReportReplay(tables.position_reports(spark, tables_dir), work)
+    source = ReportReplay(tables.position_reports(spark, tables_dir), work, CATCH_UP_LANDINGS)
     running = Running([start_query(build(read_report_stream(spark, source.landing)), "parquet", out, checkpoint)])
     try:
         source.run(running.process_available)
@@ -73,14 +73,15 @@ def stream_average_speed_fines(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accident alerts in delivery order, with per-key state across batches."""
-    return _single(spark, tables_dir, "stream-accidents", sd.stream_accidents)
+    """Accident alerts in delivery order; the last three reports of each vehicle are kept across batches."""
+    return _carried(spark, tables_dir, "stream-accidents", partial(split_accidents, silence=None), CATCH_UP_LANDINGS).results(spark, "alerts")
 
 
-def _carried(spark: SparkSession, tables_dir: str, name: str, build: Callable[..., CarriedStream]) -> CarriedStream:
+def _carried(spark: SparkSession, tables_dir: str, name: str, build: Callable[..., CarriedStream],
+             landings: int | None = None) -> CarriedStream:
     """Replay the stored reports into a stream that carries a table between its batches."""
     work = work_folder(spark, name)
-    source = ReportReplay(tables.position_reports(spark, tables_dir), work)
+    source = ReportReplay(tables.position_reports(spark, tables_dir), work, landings)
     stream = build(read_report_stream(spark, source.landing), os.path.join(work, "out"), os.path.join(work, "checkpoint"))
     running = stream.start()
     try:
@@ -104,7 +105,7 @@ def stream_stops(spark: SparkSession, tables_dir: str, silence: int = 900) -> Da
 def telematics_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three-result job as continuous queries on the report stream."""
     work = work_folder(spark, "stream-job")
-    source = ReportReplay(tables.position_reports(spark, tables_dir), work)
+    source = ReportReplay(tables.position_reports(spark, tables_dir), work, CATCH_UP_LANDINGS)
     job = ReportStreamJob(spark, source.landing, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
     drive(source, job)
     return read_outputs(spark, job.output_dir)

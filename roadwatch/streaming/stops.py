@@ -7,6 +7,8 @@ job running for months keeps bounded state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from roadwatch.sources.csv_sink import accident_lines
 from roadwatch.streaming.carried import CarriedStream, Keep
 
 STOP_COLUMNS = ("arrival", *VEHICLE_KEY, "pos", "seg", "start_time", "last_time", "reports", "outcome")
+FIRST_OF_ALL = -(2**63) + RUN_LENGTH
 OPEN_STOPS = "arrival bigint, vid int, xway int, dir int, pos int, seg int, start_time int, last_time int, reports bigint, newest int"
 
 
@@ -31,7 +34,7 @@ def stops(reports: DataFrame, output_dir: str, checkpoint_dir: str, silence: int
     """
 
     def step(rows: DataFrame, carried: DataFrame, keep: Keep) -> tuple[dict[str, DataFrame], DataFrame]:
-        clean = clean_reports(rows)
+        clean = clean_reports(keep(rows))
         times = clean.select("time").unionByName(carried.select(F.col("newest").alias("time")))
         newest = F.lit(times.agg(F.max("time")).first()[0]).cast("int")
         new = clean.select("arrival", *VEHICLE_KEY, "pos", "seg", F.col("time").alias("start_time"), F.col("time").alias("last_time"), F.lit(1).cast("long").alias("reports"))
@@ -61,25 +64,28 @@ def open_stops(carried: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
 
 
 def split_accidents(reports: DataFrame, output_dir: str, checkpoint_dir: str, silence: int | None = None,
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS, lines_as: str | None = None) -> CarriedStream:
+                    chunk_rows: int = DEFAULT_CHUNK_ROWS, lines_as: str | None = None,
+                    order: Sequence[str] = ("arrival",)) -> CarriedStream:
     """Accident ``alerts`` in arrival order, with a hot vehicle's reports split over tasks.
 
-    The last three reports of each vehicle are carried on.  With ``silence``, those
+    ``order`` names the columns that give arrival order inside a micro-batch, the first
+    of them a long.  The last three reports of each vehicle are carried on.  With ``silence``, those
     more than so many seconds before the newest of the micro-batch are forgotten.
     With ``lines_as``, the alerts are written as CSV lines under that name.
     """
-    fields = [*REPORT_FIELDS, "arrival"]
+    reports = clean_reports(reports).select(*REPORT_FIELDS, *order)
 
     def step(rows: DataFrame, carried: DataFrame, keep: Keep) -> tuple[dict[str, DataFrame], DataFrame]:
         # Three reports make no window of four, so every window ends in a new report.
-        both = keep(clean_reports(rows).select(*fields).unionByName(carried))
-        place = F.row_number().over(Window.partitionBy(*VEHICLE_KEY).orderBy(F.desc("arrival")))
-        latest = both.withColumn("_place", place).where(F.col("_place") < RUN_LENGTH).drop("_place")
+        both = keep(rows.unionByName(carried))
+        place = F.row_number().over(Window.partitionBy(*VEHICLE_KEY).orderBy(*[F.desc(c) for c in order]))
+        latest = both.withColumn("_place", place).where(F.col("_place") < RUN_LENGTH)
+        # Carried reports come before whatever lands later.
+        latest = latest.withColumn(order[0], F.lit(FIRST_OF_ALL) - F.col("_place")).drop("_place")
         if silence is not None:
             newest = F.lit(both.agg(F.max("time")).first()[0]).cast("int")
             latest = latest.where(F.col("time") >= newest - silence)
-        alerts = accidents_arrival_order(both, chunk_rows)
+        alerts = accidents_arrival_order(both, chunk_rows, order=order)
         return {lines_as: accident_lines(alerts)} if lines_as else {"alerts": alerts}, latest
 
-    schema = ", ".join(f"{f} {'bigint' if f == 'arrival' else 'int'}" for f in fields)
-    return CarriedStream(reports, step, schema, output_dir, checkpoint_dir, "text" if lines_as else "parquet")
+    return CarriedStream(reports, step, reports.schema, output_dir, checkpoint_dir, "text" if lines_as else "parquet")
