@@ -21,7 +21,7 @@ that differs from the first in some field, or time1 when none does.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,20 +53,36 @@ def _starts_run() -> Column:
     return F.col("prev1").isNull() | (F.col("prev1.pos") != F.col("pos"))
 
 
-def _numbered_runs(reports: DataFrame, chunk_rows: int, hot: HotKeys | None) -> KeyedSequence:
-    """Distinct reports in event order, with the number (``_run``) of their stretch at one position."""
-    seq = _ordered(distinct_reports(reports), chunk_rows, clean_reports(reports), hot)
-    return seq.with_previous(["pos"], 1).with_running(_starts_run().cast("int"), "_run")
+def _from_runs(reports: DataFrame, chunk_rows: int, hot: HotKeys | None, figures: Callable[[KeyedSequence], DataFrame]) -> DataFrame:
+    """``figures`` of the reports in event order, with the number (``_run``) of their stretch at one position.
 
+    Hot vehicles are taken apart.  Only their repeated reports are collapsed first; all
+    others are shuffled once, by vehicle, and stay there while their runs are summed up.
+    """
+    clean = clean_reports(reports).select(*REPORT_FIELDS)
+    if hot is None or not hot.fits(VEHICLE_KEY, chunk_rows):
+        hot = HotKeys(clean, VEHICLE_KEY, chunk_rows)
+
+    def numbered(rows: DataFrame, among: HotKeys) -> DataFrame:
+        seq = _ordered(rows, chunk_rows, clean, among)
+        return figures(seq.with_previous(["pos"], 1).with_running(_starts_run().cast("int"), "_run"))
+
+    once = F.lit(1).cast("long")
+    if not hot.n_keys:
+        return numbered(clean.withColumn("copies", once), hot)
+    flooding, others = hot.apart(clean)
+    return numbered(others.withColumn("copies", once), hot.without_any()).unionByName(numbered(distinct_reports(flooding), hot))
 
-def _position_runs(reports: DataFrame, chunk_rows: int, hot: HotKeys | None) -> DataFrame:
-    """Every maximal stretch of reports at one position, numbered (``_run``) per vehicle, highway and direction."""
+
+def _position_runs(reports: DataFrame, chunk_rows: int, hot: HotKeys | None,
+                   figures: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``figures`` of every maximal stretch of reports at one position, numbered (``_run``) per vehicle, highway and direction."""
     first = F.min(F.struct(*[F.col(c) for c in EVENT_ORDER]))
-    return _numbered_runs(reports, chunk_rows, hot).result().groupBy(*VEHICLE_KEY, "_run").agg(
+    return _from_runs(reports, chunk_rows, hot, lambda seq: figures(seq.result().groupBy(*VEHICLE_KEY, "_run").agg(
         first.alias("_first"),
         F.max("time").alias("end_time"),
         F.sum("copies").alias("reports"),
-    )
+    )))
 
 
 def known_stops(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
@@ -75,14 +91,18 @@ def known_stops(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
 
     Columns: vid, xway, dir, seg (first report's), known_time, end_time.
     """
-    seq = _numbered_runs(reports, chunk_rows, hot).with_running("copies", "_seen")
-    seq = seq.with_running(F.when(_starts_run(), F.col("_seen") - F.col("copies")), "_before", how="max")
-    enough = F.col("_seen") - F.col("_before") >= run_length
-    runs = seq.result().groupBy(*VEHICLE_KEY, "_run").agg(
-        F.min(F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("_first"),
-        F.min(F.when(enough, F.col("time"))).alias("known_time"),
-        F.max("time").alias("end_time"),
-    )
+
+    def known(seq: KeyedSequence) -> DataFrame:
+        seq = seq.with_running("copies", "_seen")
+        seq = seq.with_running(F.when(_starts_run(), F.col("_seen") - F.col("copies")), "_before", how="max")
+        enough = F.col("_seen") - F.col("_before") >= run_length
+        return seq.result().groupBy(*VEHICLE_KEY, "_run").agg(
+            F.min(F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("_first"),
+            F.min(F.when(enough, F.col("time"))).alias("known_time"),
+            F.max("time").alias("end_time"),
+        )
+
+    runs = _from_runs(reports, chunk_rows, hot, known)
     return runs.where("known_time is not null").select(*VEHICLE_KEY, F.col("_first.seg").alias("seg"), "known_time", "end_time")
 
 
@@ -94,8 +114,7 @@ def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     reports (repeats counted), alerts (= reports - run_length + 1).
     """
     return (
-        _position_runs(reports, chunk_rows, hot)
-        .where(F.col("reports") >= run_length)
+        _position_runs(reports, chunk_rows, hot, lambda runs: runs.where(F.col("reports") >= run_length))
         .select(
             "vid", "xway", "dir",
             F.col("_first.pos").alias("pos"),
@@ -115,11 +134,13 @@ def accident_clearance(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     Columns: vid, xway, dir, pos, start_time, end_time, clearance (seconds; null
     when no report follows on that highway and direction).
     """
-    runs = _position_runs(reports, chunk_rows, hot)
-    # Runs are maximal, so the next report is the first one of the next run.
-    following = runs.select(*VEHICLE_KEY, (F.col("_run") - 1).alias("_run"), F.col("_first.time").alias("_next"))
-    stopped = runs.where(F.col("reports") >= run_length)
-    return stopped.join(following, [*VEHICLE_KEY, "_run"], "left").select(
+
+    def with_next(runs: DataFrame) -> DataFrame:
+        # Runs are maximal, so the next report is the first one of the next run.
+        following = runs.select(*VEHICLE_KEY, (F.col("_run") - 1).alias("_run"), F.col("_first.time").alias("_next"))
+        return runs.where(F.col("reports") >= run_length).join(following, [*VEHICLE_KEY, "_run"], "left")
+
+    return _position_runs(reports, chunk_rows, hot, with_next).select(
         *VEHICLE_KEY,
         F.col("_first.pos").alias("pos"),
         F.col("_first.time").alias("start_time"),

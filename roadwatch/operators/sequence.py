@@ -34,6 +34,7 @@ short.  Keys must not be null.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,6 +110,17 @@ class HotKeys:
         self.n_keys = int(n_keys)
         self.n_rows = int(n_rows or 0)
 
+    def apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``rows`` of the hot keys, and those of all other keys."""
+        table = F.broadcast(self.table) if self.n_keys <= MAX_BROADCAST_HOT_KEYS else self.table
+        return rows.join(table, self.keys, "left_semi"), rows.join(table, self.keys, "left_anti")
+
+    def without_any(self) -> "HotKeys":
+        """The same for rows of other keys, among which none is hot."""
+        out = copy(self)
+        out.n_keys = out.n_rows = 0
+        return out
+
     def fits(self, keys: Sequence[str], chunk_rows: int) -> bool:
         return list(keys) == self.keys and int(chunk_rows) == self.chunk_rows
 
