@@ -147,7 +147,8 @@ def telematics_stream_from_lines(spark: SparkSession, tables_dir: str) -> DataFr
     """The whole job as a stream on raw CSV files as they land: numbered,
     validated (rejects to the quarantine), detected, appended."""
     work = work_folder(spark, "stream-from-lines")
-    source = TextReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work, CATCH_UP_LANDINGS)
+    # Each landing passes two streams, one after the other.
+    source = TextReplay(tables.report_lines(spark, tables_dir), tables.report_files(spark, tables_dir), work, CATCH_UP_LANDINGS // 2)
     text = TextLineStream(spark, source.landing, os.path.join(work, "delivered"),
                           os.path.join(work, "checkpoint", "text"))
     job = LineStreamJob(
