@@ -43,6 +43,8 @@ from roadwatch.session import checkpoint_root
 
 DEFAULT_CHUNK_ROWS = 2_000_000
 DEFAULT_SAMPLE_PER_CHUNK = 64
+# Rows that a task sorts at once: the number of tasks follows the number of rows.
+TASK_ROWS = 500_000
 _SAMPLE_SEED = 17
 # The per-chunk tables are broadcast when they are known to stay under these
 # row counts (checked on the counts of hot keys and of their rows); beyond
@@ -84,9 +86,8 @@ def _chunk_index(bounds: Column, value: Column) -> Column:
 class HotKeys:
     """The keys of ``source`` with more than ``chunk_rows`` rows, found once.
 
-    One small query: per-key counts (a partial aggregation) filtered to the
-    hot keys, of which one row comes back (how many hot keys, how many rows
-    they hold).  A job that runs several ordered operators over tables
+    One small query: per-key counts (a partial aggregation), of which one row
+    comes back (how many hot keys, how many rows they hold, and all rows).  A job that runs several ordered operators over tables
     derived from one source can find its hot keys once and pass them to
     each :class:`KeyedSequence`: derived tables never hold more rows per key
     than their source.
@@ -97,18 +98,17 @@ class HotKeys:
         self.source = source
         self.keys = list(keys)
         self.chunk_rows = int(chunk_rows)
-        counts = (
-            source.groupBy(*self.keys)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > self.chunk_rows)
-        )
-        # Kept, so that the plans that use the hot keys do not count them again.
-        checkpoint_root(source.sparkSession)
-        counts = counts.checkpoint()
-        n_keys, n_rows = counts.agg(F.count(F.lit(1)), F.sum("_n")).first()
-        self.table = counts.select(*self.keys)
+        counts = source.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("_n"))
+        hot = F.col("_n") > self.chunk_rows
+        n_keys, n_rows, all_rows = counts.agg(F.count_if(hot), F.sum(F.when(hot, F.col("_n"))), F.sum("_n")).first()
         self.n_keys = int(n_keys)
         self.n_rows = int(n_rows or 0)
+        self.tasks = -(-int(all_rows or 0) // TASK_ROWS)
+        self.table = counts.where(hot).select(*self.keys)
+        if self.n_keys:
+            # Kept, so that the plans that use the hot keys do not count them again.
+            checkpoint_root(source.sparkSession)
+            self.table = self.table.checkpoint()
 
     def apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``rows`` of the hot keys, and those of all other keys."""
@@ -177,6 +177,8 @@ class KeyedSequence:
             self.df = self._assign_chunks(df, hot.source, hot.table)
         else:
             self.df = df.withColumn(CHUNK, F.lit(0))
+        if hot.tasks > 1:
+            self.df = self.df.repartition(hot.tasks, *self.keys, *([CHUNK] if self.split else []))
 
     # -- chunking -----------------------------------------------------------
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadwatch.operators import sequence
 from roadwatch.operators.sequence import KeyedSequence
 
 
@@ -106,3 +107,12 @@ def test_chunk_tables_are_broadcast_without_adaptive_execution(spark, table):
         assert got == want
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 10)
+    rows = spark.range(400).select((F.col("id") % 40).alias("k"), "id")
+    for chunk_rows in (1_000, 5):
+        seq = KeyedSequence(rows, ["k"], ["id"], chunk_rows=chunk_rows).with_running(F.lit(1), "n")
+        assert seq.result().rdd.getNumPartitions() == 40
+        assert seq.result().agg(F.max("n")).first()[0] == 10
