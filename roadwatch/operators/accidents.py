@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.reports import clean_reports
@@ -75,14 +75,17 @@ def _from_runs(reports: DataFrame, chunk_rows: int, hot: HotKeys | None, figures
 
 
 def _position_runs(reports: DataFrame, chunk_rows: int, hot: HotKeys | None,
-                   figures: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``figures`` of every maximal stretch of reports at one position, numbered (``_run``) per vehicle, highway and direction."""
+                   figures: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """``figures`` of every maximal stretch of reports at one position, numbered (``_run``) per vehicle, highway and direction.
+
+    It is told whether the stretches are those of hot vehicles.
+    """
     first = F.min(F.struct(*[F.col(c) for c in EVENT_ORDER]))
     return _from_runs(reports, chunk_rows, hot, lambda seq: figures(seq.result().groupBy(*VEHICLE_KEY, "_run").agg(
         first.alias("_first"),
         F.max("time").alias("end_time"),
         F.sum("copies").alias("reports"),
-    )))
+    ), seq.split))
 
 
 def known_stops(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
@@ -114,7 +117,7 @@ def stopped_runs(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     reports (repeats counted), alerts (= reports - run_length + 1).
     """
     return (
-        _position_runs(reports, chunk_rows, hot, lambda runs: runs.where(F.col("reports") >= run_length))
+        _position_runs(reports, chunk_rows, hot, lambda runs, _: runs.where(F.col("reports") >= run_length))
         .select(
             "vid", "xway", "dir",
             F.col("_first.pos").alias("pos"),
@@ -135,8 +138,11 @@ def accident_clearance(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     when no report follows on that highway and direction).
     """
 
-    def with_next(runs: DataFrame) -> DataFrame:
+    def with_next(runs: DataFrame, hot: bool) -> DataFrame:
         # Runs are maximal, so the next report is the first one of the next run.
+        if not hot:
+            in_order = Window.partitionBy(*VEHICLE_KEY).orderBy("_run")
+            return runs.select("*", F.lead("_first.time").over(in_order).alias("_next")).where(F.col("reports") >= run_length)
         following = runs.select(*VEHICLE_KEY, (F.col("_run") - 1).alias("_run"), F.col("_first.time").alias("_next"))
         return runs.where(F.col("reports") >= run_length).join(following, [*VEHICLE_KEY, "_run"], "left")
 

@@ -23,3 +23,11 @@ def test_a_flooding_vehicle_is_taken_apart(spark):
         assert multiset(query(reports, chunk_rows=20)) == multiset(query(reports))
     clearance = {(r.vid, r.start_time): r.clearance for r in acc.accident_clearance(reports, chunk_rows=20).collect()}
     assert clearance == {(1, 0): 30, (1, 900): None, (2, 0): None}
+
+
+def test_steps_that_follow_need_no_other_shuffle(spark):
+    rows = [stop_row(1, t, 7 if t < 150 else 8) for t in range(0, 330, 30)] + [stop_row(2, t, 9) for t in (60, 90)]
+    reports = reports_df(spark, rows)
+    clearance = acc.accident_clearance(reports)
+    assert _shuffles(clearance) == 1
+    assert {(r.start_time, r.clearance) for r in clearance.collect()} == {(0, 30), (150, None)}
