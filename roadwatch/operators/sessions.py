@@ -50,6 +50,24 @@ def number_sessions(
     return seq.result().drop("prev1")
 
 
+def trip_starts(reports: DataFrame, gap: int, hot: HotKeys, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """(vehicle key, time, seg, start_time) of the reports, with the start of the trip (gap session) each belongs to.
+
+    Reports of hot vehicles are collapsed to one per second and segment; all others are shuffled once.
+    """
+    rows = reports.select(*VEHICLE_KEY, "time", "seg")
+
+    def started(some: DataFrame, among: HotKeys) -> DataFrame:
+        seq = KeyedSequence(some, VEHICLE_KEY, ["time", "seg"], chunk_rows=chunk_rows, hot=among).with_previous(["time"], 1)
+        starts = F.col("prev1").isNull() | (F.col("time") - F.col("prev1.time") > F.lit(gap))
+        return seq.with_running(F.when(starts, F.col("time")), "start_time", how="max").result().drop("prev1")
+
+    if not hot.n_keys:
+        return started(rows, hot)
+    flooding, others = hot.apart(rows)
+    return started(others, hot.without_any()).unionByName(started(flooding.distinct(), hot))
+
+
 def end_times(ends: tuple[int, int]) -> list[Column]:
     """First and last report times in the two end segments of a zone."""
     times = [F.when(F.col("seg") == seg, F.col("time")) for seg in ends]

@@ -2,23 +2,24 @@
 
 Joining every report with every stop near it grows with the square of the
 traffic.  Here a stop is two steps in the running totals of the segments it is
-ahead of: one up when it becomes known, one down after its last report.  A report
-reads these totals at its own time, and its vehicle's own stops are taken off.
+ahead of: one up when it becomes known, one down after its last report.  Reports and
+steps are put in one order of time per segment, so that a report finds the totals at
+its own time where it stands, and its vehicle's own stops are taken off.
 One total per distance tells how near the next stop is; another one counts each
 stopped vehicle once, even if two of its stops meet at one second.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.accidents import RUN_LENGTH, known_stops
 from roadwatch.operators.reports import clean_reports
-from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, KeyedSequence
-from roadwatch.operators.sessions import SESSION, number_sessions
-from roadwatch.operators.speed_impact import SEGMENT_KEY, running_totals_at
-from roadwatch.schema import VEHICLE_KEY
+from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, HotKeys, KeyedSequence
+from roadwatch.operators.sessions import trip_starts
+from roadwatch.operators.speed_impact import SEGMENT_KEY
+from roadwatch.schema import REPORT_FIELDS, VEHICLE_KEY
 from roadwatch.session import checkpoint_root
 
 VEHICLES = "vehicles"
@@ -60,21 +61,27 @@ def accident_warnings(reports: DataFrame, reach: int = 4, gap: int = 31, chunk_r
     stopped_vehicles (distinct vehicles with such a stop at that time).
     """
     checkpoint_root(reports.sparkSession)
-    steps = stop_steps(known_stops(reports, chunk_rows, run_length), reach, chunk_rows).checkpoint()
-    trips = number_sessions(clean_reports(reports), gap, chunk_rows=chunk_rows).select(*VEHICLE_KEY, "time", "seg", SESSION).checkpoint()
-
-    segment, vehicle = list(SEGMENT_KEY), [*SEGMENT_KEY, "vid"]
-    near = trips.join(steps.select(*segment).distinct(), segment, "left_semi")
+    clean = clean_reports(reports).select(*REPORT_FIELDS)
+    hot = HotKeys(clean, VEHICLE_KEY, chunk_rows)
+    stops = known_stops(reports, chunk_rows, run_length, hot).checkpoint()
+    steps = stop_steps(stops, reach, chunk_rows).checkpoint()
     values = [c for c in steps.columns if c.startswith("ahead_")] + [VEHICLES]
-    everyone = running_totals_at(steps, near.select(*segment, "time").distinct(), segment, "time", values, chunk_rows)
-    stopping = near.join(steps.select(*vehicle).distinct(), vehicle, "left_semi").select(*vehicle, "time").distinct()
-    own = running_totals_at(steps, stopping, vehicle, "time", values, chunk_rows)
-    own = own.withColumnsRenamed({v: f"own_{v}" for v in values})
 
-    seen = near.join(everyone.where(F.col(VEHICLES) > 0), [*segment, "time"]).join(own, [*vehicle, "time"], "left")
-    others = {v: F.col(v) - F.coalesce(f"own_{v}", F.lit(0)) for v in values}
-    nearest = F.coalesce(*[F.when(others[f"ahead_{k}"] > 0, F.lit(k)) for k in range(reach + 1)])
-    warning = F.struct("time", nearest.alias("segments_ahead"), others[VEHICLES].alias("stopped_vehicles"))
-    first = seen.where(others[VEHICLES] > 0).groupBy(*VEHICLE_KEY, SESSION, "seg").agg(F.min(warning).alias("warning"))
-    starts = trips.groupBy(*VEHICLE_KEY, SESSION).agg(F.min("time").alias("start_time"))
-    return first.join(starts, [*VEHICLE_KEY, SESSION]).select(*VEHICLE_KEY, "start_time", "seg", "warning.*")
+    segment, place = list(SEGMENT_KEY), [*SEGMENT_KEY, "time"]
+    trips = trip_starts(clean, gap, hot, chunk_rows).withColumn("_seen", F.lit(True))
+    known = steps.select(*place, "vid", F.struct(*values).alias("step"), F.lit(False).alias("_seen"))
+    both = trips.unionByName(known, allowMissingColumns=True)
+    # Steps come before the reports of their second.
+    order = ["time", "_seen"]
+    seq = KeyedSequence(both, segment, order, chunk_rows=chunk_rows, source=clean.select(*place).unionByName(steps.select(*place)))
+    for value in values:
+        seq = seq.with_running(F.coalesce(f"step.{value}", F.lit(0)), f"all_{value}")
+    near = seq.result().where(~F.col("_seen") | (F.col(f"all_{VEHICLES}") > 0))
+    own = Window.partitionBy(*segment, "vid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    others = near.select(*place, "vid", "start_time", "_seen", *[
+        (F.col(f"all_{v}") - F.coalesce(F.sum(f"step.{v}").over(own), F.lit(0))).alias(v) for v in values
+    ])
+    nearest = F.coalesce(*[F.when(F.col(f"ahead_{k}") > 0, F.lit(k)) for k in range(reach + 1)])
+    warning = F.struct("time", nearest.alias("segments_ahead"), F.col(VEHICLES).alias("stopped_vehicles"))
+    first = others.where(F.col("_seen") & (F.col(VEHICLES) > 0)).groupBy(*VEHICLE_KEY, "start_time", "seg").agg(F.min(warning).alias("warning"))
+    return first.select(*VEHICLE_KEY, "start_time", "seg", "warning.*")

@@ -49,3 +49,9 @@ def test_busy_segments_in_small_chunks_give_the_same(spark):
     expected = multiset(accident_warnings(reports))
     assert expected
     assert multiset(accident_warnings(reports, chunk_rows=50)) == expected
+
+
+def test_reports_are_shuffled_to_their_vehicles_and_to_their_segments_only(spark):
+    found = accident_warnings(reports_df(spark, _stop(1, 10, (0, 30, 60, 90)) + [_car(2, 90, 9)]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert [r.segments_ahead for r in found.collect()] == [1]
