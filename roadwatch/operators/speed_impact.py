@@ -3,56 +3,35 @@
 Joining every stop with every report in its segment grows with the square of the
 traffic.  Here each figure over a stop's time is read from running totals:
 
-* *Speeds.*  Reports are totalled per segment and second, and the totals added up
-  in time order.  A stop needs two of these sums, before it and at its end.
+* *Speeds.*  Reports and stops are put in one order of time per segment.  A stop stands
+  there before its start, at its end and after everything else, and finds the totals of
+  all reports up to each of these places, and those of its own vehicle.
 * *Vehicles.*  A vehicle counts once, at its first report during the stop: the one
   whose previous report in the segment came before the stop.  Time is cut into
   blocks of 1, 16, 256 and 4096 seconds; a stop is made of a few whole blocks, and
   in each one a running total over the times of the previous reports gives the count.
 
-All running totals are ordered sequences that split busy segments over tasks.
+Reports are shuffled to their segments once, where all these steps follow.  Busy
+segments are split over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.accidents import RUN_LENGTH, stopped_runs
 from roadwatch.operators.reports import clean_reports
-from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, KeyedSequence
+from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, HotKeys, KeyedSequence
+from roadwatch.schema import REPORT_FIELDS, VEHICLE_KEY
 from roadwatch.session import checkpoint_root
 
 SEGMENT_KEY = ("xway", "dir", "seg")
 BLOCK = 16  # blocks of one size that make up the next larger one
 SIZES = tuple(BLOCK**level for level in range(4))
-
-
-def running_totals_at(cells: DataFrame, marks: DataFrame, keys: Sequence[str], at: str, values: Sequence[str],
-                      chunk_rows: int, source: DataFrame | None = None) -> DataFrame:
-    """``marks`` (distinct rows of keys and ``at``) with each value's total over the cells up to and including ``at``."""
-    nothing = {v: F.lit(0).cast("long") for v in values}
-    both = cells.select(*keys, at, *values, F.lit(False).alias("_mark")).unionByName(
-        marks.select(*keys, at).withColumns(nothing).withColumn("_mark", F.lit(True))
-    )
-    merged = both.groupBy(*keys, at).agg(*[F.sum(v).alias(v) for v in values], F.max("_mark").alias("_mark"))
-    seq = KeyedSequence(merged, keys, [at], chunk_rows=chunk_rows, source=source)
-    for value in values:
-        seq = seq.with_running(value, f"_{value}")
-    return seq.result().where("_mark").select(*keys, at, *[F.col(f"_{v}").alias(v) for v in values])
-
-
-def totals_during(cells: DataFrame, stops: DataFrame, keys: Sequence[str], chunk_rows: int, source: DataFrame) -> DataFrame:
-    """(keys, start_time, end_time, n, spd): reports and summed speed of the cells during each distinct stop time."""
-    spans = stops.select(*keys, "start_time", "end_time").distinct()
-    marks = spans.select(*keys, F.explode(F.array(F.col("start_time") - 1, F.col("end_time"))).alias("time")).distinct()
-    sums = running_totals_at(cells, marks, keys, "time", ["n", "spd"], chunk_rows, source)
-    before = sums.select(*keys, (F.col("time") + 1).alias("start_time"), F.col("n").alias("_n"), F.col("spd").alias("_spd"))
-    after = sums.withColumnRenamed("time", "end_time")
-    joined = spans.join(before, [*keys, "start_time"]).join(after, [*keys, "end_time"])
-    return joined.select(*keys, "start_time", "end_time", (F.col("n") - F.col("_n")).alias("n"), (F.col("spd") - F.col("_spd")).alias("spd"))
+# Where a row stands within its second.
+BEFORE, REPORT, END, EVER = range(4)
+LAST_TIME = 2**31 - 1
 
 
 def time_blocks(start: Column, end: Column) -> Column:
@@ -73,20 +52,54 @@ def time_blocks(start: Column, end: Column) -> Column:
     return F.concat(*parts)
 
 
-def vehicles_during(cells: DataFrame, stops: DataFrame, chunk_rows: int, source: DataFrame) -> DataFrame:
-    """(segment key, start_time, end_time, vehicles): distinct vehicles reporting during each distinct stop time."""
-    seq = KeyedSequence(cells, [*SEGMENT_KEY, "vid"], ["time"], chunk_rows=chunk_rows, source=source).with_previous(["time"], 1)
-    blocks = F.array(*[F.struct(F.lit(size).alias("size"), F.floor(F.col("time") / size).alias("block")) for size in SIZES])
-    previous = F.coalesce(F.col("prev1.time").cast("long"), F.lit(-(2**40)))
-    placed = seq.result().select(*SEGMENT_KEY, previous.alias("previous"), F.explode(blocks).alias("b")).select(*SEGMENT_KEY, "b.*", "previous")
-    keys = [*SEGMENT_KEY, "size", "block"]
-    counted = placed.groupBy(*keys, "previous").agg(F.count(F.lit(1)).alias("vehicles"))
-
-    spans = stops.select(*SEGMENT_KEY, "start_time", "end_time").distinct()
-    needed = spans.withColumn("b", F.explode(time_blocks(F.col("start_time"), F.col("end_time"))))
-    needed = needed.select("*", "b.*", (F.col("start_time").cast("long") - 1).alias("previous")).drop("b")
-    found = running_totals_at(counted, needed.select(*keys, "previous").distinct(), keys, "previous", ["vehicles"], chunk_rows)
-    return needed.join(found, [*keys, "previous"]).groupBy(*SEGMENT_KEY, "start_time", "end_time").agg(F.sum("vehicles").alias("vehicles"))
+def segment_reports(clean: DataFrame, hot: HotKeys) -> DataFrame:
+    """(segment key, vid, time, n, spd): ``n`` reports with summed speed; only those of hot vehicles are collapsed."""
+    cell = [*SEGMENT_KEY, "vid", "time"]
+
+    def each(rows: DataFrame) -> DataFrame:
+        return rows.select(*cell, F.lit(1).cast("long").alias("n"), F.col("spd").cast("long").alias("spd"))
+
+    if not hot.n_keys:
+        return each(clean)
+    flooding, others = hot.apart(clean)
+    return each(others).unionByName(flooding.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.sum("spd").alias("spd")))
+
+
+def figures_at_stops(cells: DataFrame, stops: DataFrame, chunk_rows: int, source: DataFrame) -> DataFrame:
+    """All rows in order of time per segment: ``cells`` with the time of the vehicle's ``previous`` one there, and
+    each stop at the places ``BEFORE``, ``END`` and ``EVER`` with the reports (``n``) and summed speed (``spd``) of
+    other vehicles up to there."""
+    places = [(F.col("start_time"), BEFORE), (F.col("end_time"), END), (F.lit(LAST_TIME), EVER)]
+    marks = stops.select(*SEGMENT_KEY, "vid", F.struct("pos", "start_time", "end_time").alias("stop"),
+                         F.inline(F.array(*[F.struct(time.alias("time"), F.lit(place).alias("place")) for time, place in places])))
+    both = cells.withColumn("place", F.lit(REPORT)).unionByName(marks, allowMissingColumns=True)
+    order = ["time", "place"]
+    seq = KeyedSequence(both, SEGMENT_KEY, order, chunk_rows=chunk_rows, source=source)
+    for value in ("n", "spd"):
+        seq = seq.with_running(F.coalesce(value, F.lit(0)), f"all_{value}")
+    so_far = Window.partitionBy(*SEGMENT_KEY, "vid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    # The stopped vehicle is part of its segment's totals, so its own share is taken off again.
+    others = [(F.col(f"all_{v}") - F.coalesce(F.sum(v).over(so_far), F.lit(0))).alias(v) for v in ("n", "spd")]
+    previous = F.max(F.when(F.col("place") == REPORT, F.col("time"))).over(before)
+    return seq.result().select(*SEGMENT_KEY, "vid", "time", "place", "stop", *others, previous.alias("previous"))
+
+
+def vehicles_in_blocks(rows: DataFrame) -> DataFrame:
+    """The stops of ``figures_at_stops`` (in ``mark``), once per block of their time, with the ``vehicles`` first seen there."""
+    is_report, at_end = F.col("place") == REPORT, F.col("place") == END
+    block_type = "array<struct<size:int,block:bigint>>"
+    held = F.array(*[F.struct(F.lit(size).alias("size"), F.floor(F.col("time") / size).alias("block")) for size in SIZES])
+    made_of = time_blocks(F.col("stop.start_time"), F.col("stop.end_time"))
+    none = F.array(F.struct(F.lit(None).cast("int").alias("size"), F.lit(None).cast("long").alias("block")))
+    blocks = F.when(is_report, held.cast(block_type)).when(at_end, made_of.cast(block_type)).otherwise(none)
+    since = F.when(is_report, F.coalesce(F.col("previous").cast("long"), F.lit(-(2**40)))).otherwise(F.col("stop.start_time").cast("long") - 1)
+    mark = F.when(~is_report, F.struct("vid", "stop", "place", "n", "spd"))
+    placed = rows.select(*SEGMENT_KEY, since.alias("since"), mark.alias("mark"), F.inline(blocks))
+    counted = placed.groupBy(*SEGMENT_KEY, "size", "block", "since", "mark").agg(F.count_if(F.col("mark").isNull()).alias("seen"))
+    in_block = Window.partitionBy(*SEGMENT_KEY, "size", "block").orderBy("since", F.col("mark").isNotNull())
+    vehicles = F.sum("seen").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counted.select(*SEGMENT_KEY, "mark", vehicles.alias("vehicles")).where("mark is not null")
 
 
 def accident_speed_impact(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, run_length: int = RUN_LENGTH) -> DataFrame:
@@ -97,25 +110,23 @@ def accident_speed_impact(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_RO
     (unrounded means, null where nobody reported).
     """
     checkpoint_root(reports.sparkSession)
-    stops = stopped_runs(reports, chunk_rows, run_length).select("vid", "xway", "dir", "pos", "seg", "start_time", "end_time").checkpoint()
-    near = clean_reports(reports).join(stops.select(*SEGMENT_KEY).distinct(), list(SEGMENT_KEY), "left_semi")
-    cells = near.groupBy(*SEGMENT_KEY, "vid", "time").agg(F.count(F.lit(1)).alias("n"), F.sum("spd").alias("spd")).checkpoint()
-
-    # The stopped vehicle is part of its segment's totals, so its own share is taken off again.
-    vehicle = [*SEGMENT_KEY, "vid"]
-    own = cells.join(stops.select(*vehicle).distinct(), vehicle, "left_semi")
-    out = stops
-    for name, part, keys in (("all", cells, list(SEGMENT_KEY)), ("own", own, vehicle)):
-        during = totals_during(part, stops, keys, chunk_rows, near).withColumnsRenamed({"n": f"{name}_n", "spd": f"{name}_spd"})
-        ever = part.groupBy(*keys).agg(F.sum("n").alias(f"{name}_n_ever"), F.sum("spd").alias(f"{name}_spd_ever"))
-        out = out.join(during, [*keys, "start_time", "end_time"]).join(ever, keys)
-    out = out.join(vehicles_during(cells, stops, chunk_rows, near), [*SEGMENT_KEY, "start_time", "end_time"])
-    n, spd = F.col("all_n") - F.col("own_n"), F.col("all_spd") - F.col("own_spd")
-    other_n = F.col("all_n_ever") - F.col("own_n_ever") - n
-    other_spd = F.col("all_spd_ever") - F.col("own_spd_ever") - spd
-    return out.select(
-        *stops.columns,
+    clean = clean_reports(reports).select(*REPORT_FIELDS)
+    hot = HotKeys(clean, VEHICLE_KEY, chunk_rows)
+    stops = stopped_runs(reports, chunk_rows, run_length, hot).select("vid", "xway", "dir", "pos", "seg", "start_time", "end_time").checkpoint()
+    found = vehicles_in_blocks(figures_at_stops(segment_reports(clean, hot), stops, chunk_rows, clean))
+
+    def at(place: int, value: str) -> Column:
+        return F.max(F.when(F.col("mark.place") == place, F.col(f"mark.{value}")))
+
+    during = {v: at(END, v) - at(BEFORE, v) for v in ("n", "spd")}
+    totals = found.groupBy(*SEGMENT_KEY, "mark.vid", "mark.stop").agg(
+        F.sum(F.when(F.col("mark.place") == END, F.col("vehicles"))).alias("vehicles"),
+        *[during[v].alias(v) for v in during],
+        *[(at(EVER, v) - during[v]).alias(f"other_{v}") for v in during],
+    )
+    return totals.select(
+        "vid", "xway", "dir", "stop.pos", "seg", "stop.start_time", "stop.end_time",
         (F.col("vehicles") - 1).alias("vehicles"),
-        F.when(n > 0, spd / n).alias("spd_during"),
-        F.when(other_n > 0, other_spd / other_n).alias("spd_otherwise"),
+        F.when(F.col("n") > 0, F.col("spd") / F.col("n")).alias("spd_during"),
+        F.when(F.col("other_n") > 0, F.col("other_spd") / F.col("other_n")).alias("spd_otherwise"),
     )

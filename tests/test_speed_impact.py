@@ -42,3 +42,10 @@ def test_busy_segments_in_small_chunks_give_the_same(spark):
     rows += [_car(rnd.randrange(10, 40), rnd.randrange(2_500), rnd.randrange(90)) for _ in range(400)]
     reports = reports_df(spark, rows)
     assert multiset(accident_speed_impact(reports, chunk_rows=50)) == multiset(accident_speed_impact(reports))
+
+
+def test_reports_are_shuffled_once_to_their_segments(spark):
+    rows = [stop_row(1, t, 100) for t in (90, 120, 150, 180)] + [_car(2, 90, 40)]
+    found = accident_speed_impact(reports_df(spark, rows))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [r.vehicles for r in found.collect()] == [1]
