@@ -60,6 +60,9 @@ class CarriedStream:
 
     def _process(self, rows: DataFrame, number: int) -> None:
         spark, kept = rows.sparkSession, []
+        # Kept tables get as many partitions as their rows need, not one small file per shuffle partition.
+        # This session is the stream's own.
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
 
         def keep(table: DataFrame) -> DataFrame:
             kept.append(table.persist(StorageLevel.MEMORY_AND_DISK))

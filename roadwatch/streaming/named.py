@@ -32,6 +32,7 @@ from roadwatch.streaming.job import (
     start_query,
 )
 from roadwatch.streaming.lateness import late_drops
+from roadwatch.streaming.passes import carried_passes
 from roadwatch.streaming.replay import (
     CATCH_UP_LANDINGS,
     ReportReplay,
@@ -64,7 +65,7 @@ def stream_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_zone_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone sessions written once each, after they close."""
-    return _single(spark, tables_dir, "stream-zone-passes", sd.stream_zone_passes)
+    return _carried(spark, tables_dir, "stream-zone-passes", carried_passes, CATCH_UP_LANDINGS, finish=True).results(spark, "passes")
 
 
 def stream_average_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,14 +79,14 @@ def stream_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _carried(spark: SparkSession, tables_dir: str, name: str, build: Callable[..., CarriedStream],
-             landings: int | None = None) -> CarriedStream:
-    """Replay the stored reports into a stream that carries a table between its batches."""
+             landings: int | None = None, finish: bool = False) -> CarriedStream:
+    """Replay the stored reports into a stream that carries a table between its batches; with ``finish``, end the input."""
     work = work_folder(spark, name)
     source = ReportReplay(tables.position_reports(spark, tables_dir), work, landings)
     stream = build(read_report_stream(spark, source.landing), os.path.join(work, "out"), os.path.join(work, "checkpoint"))
     running = stream.start()
     try:
-        source.run(running.process_available, finish=False)
+        source.run(running.process_available, finish=finish)
     finally:
         running.stop()
     return stream
