@@ -32,7 +32,7 @@ from roadwatch.streaming.job import (
     start_query,
 )
 from roadwatch.streaming.lateness import late_drops
-from roadwatch.streaming.passes import carried_passes
+from roadwatch.streaming.passes import carried_fines, carried_passes
 from roadwatch.streaming.replay import (
     CATCH_UP_LANDINGS,
     ReportReplay,
@@ -70,7 +70,7 @@ def stream_zone_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_average_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average-speed fines written once each, after their session closes."""
-    return _single(spark, tables_dir, "stream-average-speed-fines", sd.stream_average_speed_fines)
+    return _carried(spark, tables_dir, "stream-average-speed-fines", carried_fines, CATCH_UP_LANDINGS, finish=True).results(spark, "fines")
 
 
 def stream_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
