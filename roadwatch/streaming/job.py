@@ -39,6 +39,7 @@ from roadwatch.streaming.detectors import (
     stream_average_speed_fines,
     stream_speed_fines,
 )
+from roadwatch.streaming.passes import carried_fines
 from roadwatch.streaming.replay import END_TIME
 from roadwatch.streaming.running import Running
 from roadwatch.streaming.stops import split_accidents
@@ -100,9 +101,10 @@ def start_query(df: DataFrame, fmt: str, path: str, checkpoint: str, once: bool
 
 class _StreamJob:
     """With ``split_vehicles``, the accident reporter keeps the last reports of all vehicles in
-    a table: each micro-batch is an ordinary batch job, and a vehicle that sends much of it
-    is split over tasks.  Without, they are Spark's keyed state, which calls Python once
-    for every vehicle in a micro-batch; that suits small feeds only.
+    a table, and the average-speed control its open sessions: each micro-batch is an ordinary
+    batch job, and a vehicle that sends much of it is split over tasks.  Without, they are
+    Spark's keyed state, which calls Python once for every vehicle in a micro-batch and
+    opens a store for every shuffle partition; that suits small feeds only.
     """
 
     def __init__(self, spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
@@ -129,12 +131,18 @@ class _StreamJob:
             start_query(speed_fine_lines(stream_speed_fines(reports)), "text",
                         os.path.join(self.output_dir, SPEED_FINES_FILE),
                         os.path.join(self.checkpoint_dir, "speedfines"), once),
-            start_query(average_speed_fine_lines(stream_average_speed_fines(reports, lateness=self.lateness)),
-                        "text", os.path.join(self.output_dir, AVERAGE_SPEED_FINES_FILE),
-                        os.path.join(self.checkpoint_dir, "avgspeedfines"), once),
+            self._average_speed_query(reports, once),
             self._accident_query(reports, order, once),
         ])
 
+    def _average_speed_query(self, reports: DataFrame, once: bool):
+        if self.split_vehicles:
+            stream = carried_fines(reports, self.output_dir, os.path.join(self.checkpoint_dir, "open-passes"), self.lateness, lines_as=AVERAGE_SPEED_FINES_FILE)
+            return stream.start(once).queries[0]
+        return start_query(average_speed_fine_lines(stream_average_speed_fines(reports, lateness=self.lateness)),
+                           "text", os.path.join(self.output_dir, AVERAGE_SPEED_FINES_FILE),
+                           os.path.join(self.checkpoint_dir, "avgspeedfines"), once)
+
     def _accident_query(self, reports: DataFrame, order: tuple[str, ...], once: bool):
         if self.split_vehicles:
             stream = split_accidents(reports, self.output_dir, os.path.join(self.checkpoint_dir, "split-accidents"), lines_as=ACCIDENTS_FILE, order=order)

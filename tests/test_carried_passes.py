@@ -9,7 +9,7 @@ from helpers import multiset, zone_row
 from roadwatch.operators.detectors import average_speed_fines, zone_passes
 from roadwatch.schema import DELIVERED_REPORT_SCHEMA
 from roadwatch.streaming.detectors import stream_zone_passes
-from roadwatch.streaming.job import read_report_stream, start_query
+from roadwatch.streaming.job import ReportStreamJob, read_report_stream, start_query
 from roadwatch.streaming.passes import carried_fines, carried_passes
 from roadwatch.streaming.replay import ReportReplay
 from roadwatch.streaming.running import Running
@@ -79,3 +79,22 @@ def test_late_reports_are_dropped_as_by_a_watermark(spark, scratch):
         spark.conf.set(merge, before)
     assert found == multiset(spark.read.parquet(out))
     assert found != multiset(zone_passes(reports))
+
+
+def test_the_job_opens_no_store_for_each_shuffle_partition(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        source = ReportReplay(_reports(spark, 4), scratch)
+        job = ReportStreamJob(spark, source.landing, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+        running = job.start()
+        try:
+            source.run(running.process_available)
+            assert [len(q.lastProgress["stateOperators"]) for q in running.queries] == [0, 0, 0]
+        finally:
+            running.stop()
+        carried = os.path.join(scratch, "checkpoint", "open-passes", "carried")
+        # A few rows make a few files.
+        assert all(sum(f.endswith(".parquet") for f in os.listdir(os.path.join(carried, d))) <= 4 for d in os.listdir(carried))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
