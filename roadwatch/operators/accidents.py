@@ -32,6 +32,8 @@ from roadwatch.schema import ACCIDENT_COLUMNS, REPORT_FIELDS, VEHICLE_KEY
 
 RUN_LENGTH = 4
 EVENT_ORDER = ("time", "pos", "seg", "lane", "spd")
+# What an alert takes from the reports of its window.
+WINDOW_FIELDS = ("time", "spd", "lane", "seg", "pos")
 # Copies of one alert are written out in blocks of this many rows per task.
 EXPAND_BLOCK = 100_000
 
@@ -213,23 +215,28 @@ def accidents(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
 def accidents_arrival_order(reports: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                             hot: HotKeys | None = None, order: Sequence[str] = ("arrival",)) -> DataFrame:
     """Alerts over windows of four in delivery order, which the ``order`` columns give."""
-    lookback = RUN_LENGTH - 1
-    fields = ["time", "spd", "lane", "seg", "pos"]
     clean = clean_reports(reports).select(*REPORT_FIELDS, *order)
-    rows = (
-        KeyedSequence(clean, VEHICLE_KEY, order, chunk_rows=chunk_rows, hot=hot)
-        .with_previous(fields, lookback)
-        .result()
-    )
+    seq = KeyedSequence(clean, VEHICLE_KEY, order, chunk_rows=chunk_rows, hot=hot)
+    return window_alerts(seq.with_previous(WINDOW_FIELDS, RUN_LENGTH - 1).result())
+
+
+def ends_window() -> Column:
+    """Whether a report and the previous three, ``prev1`` to ``prev3``, are at one position."""
     same = F.lit(True)
-    for j in range(1, lookback + 1):
+    for j in range(1, RUN_LENGTH):
         same = same & F.col(f"prev{j}").isNotNull() & (F.col(f"prev{j}.pos") == F.col("pos"))
+    return same
+
+
+def window_alerts(rows: DataFrame) -> DataFrame:
+    """The alerts of reports in delivery order that have their previous three as ``prev1`` to ``prev3``."""
+    lookback = RUN_LENGTH - 1
     first = F.col(f"prev{lookback}")
-    current = F.struct(*[F.col(f) for f in fields])
+    current = F.struct(*[F.col(f) for f in WINDOW_FIELDS])
     # Later window members, last first; vid, xway and dir are equal by key.
     later = [current] + [F.col(f"prev{j}") for j in range(1, lookback)]
     time2 = F.coalesce(*[F.when(m != first, m["time"]) for m in later], first["time"])
-    return rows.where(same).select(
+    return rows.where(ends_window()).select(
         first["time"].alias("time1"), time2.alias("time2"),
         "vid", "xway", first["seg"].alias("seg"), "dir", first["pos"].alias("pos"),
     )

@@ -45,6 +45,8 @@ DEFAULT_CHUNK_ROWS = 2_000_000
 DEFAULT_SAMPLE_PER_CHUNK = 64
 # Rows that a task sorts at once: the number of tasks follows the number of rows.
 TASK_ROWS = 500_000
+# Fewer rows are still shared among all cores, if each gets this many.
+CORE_ROWS = 50_000
 _SAMPLE_SEED = 17
 # The per-chunk tables are broadcast when they are known to stay under these
 # row counts (checked on the counts of hot keys and of their rows); beyond
@@ -90,26 +92,35 @@ class HotKeys:
     comes back (how many hot keys, how many rows they hold, and all rows).  A job that runs several ordered operators over tables
     derived from one source can find its hot keys once and pass them to
     each :class:`KeyedSequence`: derived tables never hold more rows per key
-    than their source.
+    than their source.  ``rows`` is the number of rows of ``source``, if known: in
+    ``chunk_rows`` or fewer, no key is hot, and none are counted.
     """
 
     def __init__(self, source: DataFrame, keys: Sequence[str],
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS):
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS, rows: int | None = None):
         self.source = source
         self.keys = list(keys)
         self.chunk_rows = int(chunk_rows)
+        if rows is not None and rows <= self.chunk_rows:
+            self.n_keys, self.n_rows, self.table = 0, 0, None
+            self.tasks = self._tasks(rows)
+            return
         counts = source.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("_n"))
         hot = F.col("_n") > self.chunk_rows
         n_keys, n_rows, all_rows = counts.agg(F.count_if(hot), F.sum(F.when(hot, F.col("_n"))), F.sum("_n")).first()
         self.n_keys = int(n_keys)
         self.n_rows = int(n_rows or 0)
-        self.tasks = -(-int(all_rows or 0) // TASK_ROWS)
+        self.tasks = self._tasks(int(all_rows or 0))
         self.table = counts.where(hot).select(*self.keys)
         if self.n_keys:
             # Kept, so that the plans that use the hot keys do not count them again.
             checkpoint_root(source.sparkSession)
             self.table = self.table.checkpoint()
 
+    def _tasks(self, rows: int) -> int:
+        cores = self.source.sparkSession.sparkContext.defaultParallelism
+        return max(-(-rows // TASK_ROWS), min(rows // CORE_ROWS, cores))
+
     def apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``rows`` of the hot keys, and those of all other keys."""
         table = F.broadcast(self.table) if self.n_keys <= MAX_BROADCAST_HOT_KEYS else self.table

@@ -20,7 +20,8 @@ from roadwatch.streaming.detectors import DEFAULT_LATENESS, ZONE_PASS_COLUMNS
 from roadwatch.streaming.replay import is_marker
 
 END_TIMES = {"_first_low": F.min, "_last_low": F.max, "_first_high": F.min, "_last_high": F.max}
-OPEN_PASSES = "vid int, xway int, dir int, start_time int, end_time int, reports bigint, spd_sum bigint, seen array<int>, " + ", ".join(f"{c} int" for c in END_TIMES) + ", newest int"
+OPEN_PASSES = "vid int, xway int, dir int, start_time int, end_time int, reports bigint, spd_sum bigint, " + ", ".join(f"{c} int" for c in END_TIMES) + ", newest int"
+SEGMENT_BITS = 64
 
 
 def carried_passes(reports: DataFrame, output_dir: str, checkpoint_dir: str, lateness: str = DEFAULT_LATENESS,
@@ -33,6 +34,9 @@ def carried_passes(reports: DataFrame, output_dir: str, checkpoint_dir: str, lat
     by then is late and dropped.  With ``lines_as``, the fines are written as CSV lines under that name.
     """
     inside = complete() & F.col("seg").between(*zone)
+    # One bit for each segment seen, in as many longs as the zone needs.
+    seen = {f"seen{n}": first for n, first in enumerate(range(zone[0], zone[1] + 1, SEGMENT_BITS))}
+    bits = {c: F.when(F.col("seg").between(first, first + SEGMENT_BITS - 1), F.expr(f"shiftleft(1L, seg - {first})")).otherwise(0) for c, first in seen.items()}
     reports = reports.where(inside | is_marker()).select(*VEHICLE_KEY, "time", "seg", "spd")
 
     def ended(last: str, newest: int | None) -> Column:
@@ -48,16 +52,16 @@ def carried_passes(reports: DataFrame, output_dir: str, checkpoint_dir: str, lat
         newest = max((t for t in (latest, before) if t is not None), default=None)
         # A unit that floods the feed sends one row per second.
         new = rows.where(~is_marker() & ~ended("time", before)).groupBy(*VEHICLE_KEY, "time").agg(
-            F.count("*").alias("reports"), F.sum("spd").alias("spd_sum"), F.collect_set("seg").alias("seen"), *end_times(zone)
+            F.count("*").alias("reports"), F.sum("spd").alias("spd_sum"), *[F.bit_or(b).alias(c) for c, b in bits.items()], *end_times(zone)
         ).withColumns({"start_time": F.col("time"), "end_time": F.col("time")}).drop("time")
         both = new.unionByName(carried.where("vid is not null").drop("newest"))
         # An open session lasts from its first report to the gap after its last one.
         lasting = F.make_interval(secs=F.col("end_time").cast("long") - F.col("start_time") + gap)
         merged = keep(both.groupBy(*VEHICLE_KEY, F.session_window(F.timestamp_seconds("start_time"), lasting)).agg(
             F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("reports").alias("reports"), F.sum("spd_sum").alias("spd_sum"),
-            F.array_distinct(F.flatten(F.collect_set("seen"))).alias("seen"), *[f(c).alias(c) for c, f in END_TIMES.items()],
+            *[F.bit_or(c).alias(c) for c in seen], *[f(c).alias(c) for c, f in END_TIMES.items()],
         ).drop("session_window"))
-        figures = {"segments": F.size("seen"), "avg_spd": F.col("spd_sum") / F.col("reports")}
+        figures = {"segments": sum((F.bit_count(c) for c in seen), F.lit(0)).cast("int"), "avg_spd": F.col("spd_sum") / F.col("reports")}
         passes = _pass_times(merged.where(ended("end_time", newest)).withColumns(figures)).select(*ZONE_PASS_COLUMNS)
         # One more row keeps the clock, even when no session is open.
         clock = rows.sparkSession.createDataFrame([(None,)], "vid int")
@@ -68,7 +72,7 @@ def carried_passes(reports: DataFrame, output_dir: str, checkpoint_dir: str, lat
         fines = fined_passes(passes, fines_over, zone).select(*AVERAGE_SPEED_FINE_COLUMNS)
         return {lines_as: average_speed_fine_lines(fines)} if lines_as else {"fines": fines}, held
 
-    return CarriedStream(reports, step, OPEN_PASSES, output_dir, checkpoint_dir, "text" if lines_as else "parquet")
+    return CarriedStream(reports, step, ", ".join([OPEN_PASSES, *(f"{c} bigint" for c in seen)]), output_dir, checkpoint_dir, "text" if lines_as else "parquet")
 
 
 def carried_fines(reports: DataFrame, output_dir: str, checkpoint_dir: str, lateness: str = DEFAULT_LATENESS,

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.operators.accidents import RUN_LENGTH, accidents_arrival_order
+from roadwatch.operators.accidents import RUN_LENGTH, WINDOW_FIELDS, accidents_arrival_order, ends_window, window_alerts
 from roadwatch.operators.reports import clean_reports
-from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, KeyedSequence
+from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, HotKeys, KeyedSequence
 from roadwatch.schema import REPORT_FIELDS, VEHICLE_KEY
 from roadwatch.sources.csv_sink import accident_lines
 from roadwatch.streaming.carried import CarriedStream, Keep
@@ -69,7 +69,7 @@ def split_accidents(reports: DataFrame, output_dir: str, checkpoint_dir: str, si
     """Accident ``alerts`` in arrival order, with a hot vehicle's reports split over tasks.
 
     ``order`` names the columns that give arrival order inside a micro-batch, the first
-    of them a long.  The last three reports of each vehicle are carried on.  With ``silence``, those
+    of them a long.  Up to three last reports of each vehicle are carried on.  With ``silence``, those
     more than so many seconds before the newest of the micro-batch are forgotten.
     With ``lines_as``, the alerts are written as CSV lines under that name.
     """
@@ -77,15 +77,29 @@ def split_accidents(reports: DataFrame, output_dir: str, checkpoint_dir: str, si
 
     def step(rows: DataFrame, carried: DataFrame, keep: Keep) -> tuple[dict[str, DataFrame], DataFrame]:
         # Three reports make no window of four, so every window ends in a new report.
-        both = keep(rows.unionByName(carried))
-        place = F.row_number().over(Window.partitionBy(*VEHICLE_KEY).orderBy(*[F.desc(c) for c in order]))
-        latest = both.withColumn("_place", place).where(F.col("_place") < RUN_LENGTH)
+        both = rows.unionByName(carried)
+        size, newest = both.agg(F.count("*"), F.max("time")).first()
+        hot = HotKeys(both, VEHICLE_KEY, chunk_rows, rows=size)
+        if hot.n_keys:
+            both = keep(both)
+            place = F.row_number().over(Window.partitionBy(*VEHICLE_KEY).orderBy(*[F.desc(c) for c in order]))
+            latest = both.withColumn("_place", place).where(F.col("_place") < RUN_LENGTH)
+            alerts = accidents_arrival_order(both, chunk_rows, hot, order)
+        else:
+            # One order of the reports gives both the alerts and what each vehicle carries on.
+            seq = KeyedSequence(both, VEHICLE_KEY, order, chunk_rows=chunk_rows, hot=hot).with_previous(WINDOW_FIELDS, RUN_LENGTH - 1)
+            onwards = seq.window().rowsBetween(0, RUN_LENGTH - 1)
+            # Once a vehicle has moved, no window of its later reports can use those before.
+            stayed = F.min("pos").over(onwards) == F.max("pos").over(onwards)
+            placed = seq.result().withColumns({"_place": F.count("*").over(onwards), "_stayed": stayed})
+            carry = F.col("_stayed") & (F.col("_place") < RUN_LENGTH)
+            needed = keep(placed.where(ends_window() | carry))
+            alerts = window_alerts(needed)
+            latest = needed.where(carry).select(*both.columns, "_place")
         # Carried reports come before whatever lands later.
         latest = latest.withColumn(order[0], F.lit(FIRST_OF_ALL) - F.col("_place")).drop("_place")
         if silence is not None:
-            newest = F.lit(both.agg(F.max("time")).first()[0]).cast("int")
-            latest = latest.where(F.col("time") >= newest - silence)
-        alerts = accidents_arrival_order(both, chunk_rows, order=order)
+            latest = latest.where(F.col("time") >= F.lit(newest).cast("int") - silence)
         return {lines_as: accident_lines(alerts)} if lines_as else {"alerts": alerts}, latest
 
     return CarriedStream(reports, step, reports.schema, output_dir, checkpoint_dir, "text" if lines_as else "parquet")

@@ -98,3 +98,11 @@ def test_the_job_opens_no_store_for_each_shuffle_partition(spark, scratch):
         assert all(sum(f.endswith(".parquet") for f in os.listdir(os.path.join(carried, d))) <= 4 for d in os.listdir(carried))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_wide_zone_counts_all_its_segments(spark, scratch):
+    rows = [(*zone_row(1, 0, 100 + i, seg, 70), i, i % 2) for i, seg in enumerate([*range(100), 0, 63, 64, 99])]
+    reports = spark.createDataFrame(rows, DELIVERED_REPORT_SCHEMA)
+    stream = _run(spark, reports, scratch, partial(carried_passes, zone=(0, 99)))
+    assert multiset(stream.results(spark, "passes")) == multiset(zone_passes(reports, (0, 99)))
+    assert [r.segments for r in stream.results(spark, "passes").collect()] == [100]

@@ -143,3 +143,12 @@ def test_a_failing_query_ends_the_job(spark, scratch):
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         Running([endless, failing]).await_end()
     assert not endless.isActive
+
+
+def test_a_vehicle_that_moved_carries_only_its_last_position(spark, scratch):
+    def at(vid, time, pos):
+        return (time, vid, 50, 0, 1, 0, 7, pos)
+
+    reports = _delivered(spark, {1: [at(1, t, t) for t in (1, 2, 3)] + [at(2, t, p) for t, p in ((1, 4), (2, 9), (3, 9))], 2: [at(3, 9, 5)]})
+    stream = _run(spark, reports, scratch, split_accidents)
+    assert sorted((r.vid, r.time) for r in stream.carried(spark).collect()) == [(1, 3), (2, 2), (2, 3), (3, 9)]
