@@ -336,19 +336,19 @@ class KeyedSequence:
 
 def running_over_all(df: DataFrame, order: Sequence[str], col: Column | str, name: str,
                      how: str = "sum", exclusive: bool = False,
-                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                     chunk_rows: int = DEFAULT_CHUNK_ROWS, rows: int | None = None) -> DataFrame:
     """``name``: the running sum or max of ``col`` over the whole table in
     ``order`` (a total order).  A sequence with one key, so a large table is
-    cut into ordered chunks rather than sorted in one task."""
+    cut into ordered chunks rather than sorted in one task.  ``rows``: at most so many, if known."""
     whole = df.withColumn("_whole", F.lit(0))
-    seq = KeyedSequence(whole, ["_whole"], list(order), chunk_rows=chunk_rows)
+    seq = KeyedSequence(whole, ["_whole"], list(order), chunk_rows=chunk_rows, hot=HotKeys(whole, ["_whole"], chunk_rows, rows))
     return seq.with_running(col, name, how, exclusive).result().drop("_whole")
 
 
 def rank_over_all(df: DataFrame, order: Sequence[str], name: str,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS, rows: int | None = None) -> DataFrame:
     """``name``: the 1-based position of each row in ``order`` over the whole
     table (a total order), as a LONG."""
     ranked = running_over_all(df.withColumn("_one", F.lit(1)), order, "_one", name,
-                              chunk_rows=chunk_rows)
+                              chunk_rows=chunk_rows, rows=rows)
     return ranked.withColumn(name, F.col(name).cast("long")).drop("_one")

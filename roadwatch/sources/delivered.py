@@ -5,10 +5,9 @@ file's path and modification time from the file metadata.  Lines are split
 on ``\\n`` only, so a carriage return stays part of its line (and fails
 validation) instead of being taken as a terminator.
 
-A line's number within its file is a running count in read order (block
-start within the file, then position within the task), computed with a
-:class:`~roadwatch.operators.sequence.KeyedSequence` keyed by file, so a
-huge file is numbered in chunks.  Files are numbered in delivery order
+A task reads a block of a file in order, so a line's number within its file is
+its place in its block after the lines of earlier blocks.  Only the blocks are
+counted and ordered; the lines stay where they are read.  Files are numbered in delivery order
 (modification time, then path) over the small table of files, and
 ``line_id`` is ``file_id * 2**32 + line_no``.
 """
@@ -18,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, KeyedSequence, rank_over_all
+from roadwatch.operators.sequence import DEFAULT_CHUNK_ROWS, MAX_BROADCAST_CHUNKS, HotKeys, KeyedSequence, rank_over_all
+from roadwatch.session import checkpoint_root
 
 LINES_PER_FILE_LIMIT = 2**32
 
@@ -40,17 +40,24 @@ def number_lines(raw: DataFrame, first_file_id: int = 1,
     """Number raw lines (from :func:`raw_text_lines`): line_id, file_id,
     line_no, line, path, modified_at.  Files get ids from ``first_file_id``
     on, in delivery order."""
-    numbered = (
-        KeyedSequence(raw.withColumn("_one", F.lit(1)), ["path"], ["_block", "_pos"],
-                      chunk_rows=chunk_rows)
-        .with_running("_one", "line_no")
-        .result()
+    checkpoint_root(raw.sparkSession)
+    blocks = raw.groupBy("path", "_block").agg(
+        F.min("_pos").alias("_first"), F.count("*").alias("_lines"), F.max("modified_at").alias("modified_at")
+    ).checkpoint()
+    n_blocks = blocks.count()
+    hot = HotKeys(blocks, ["path"], chunk_rows, n_blocks)
+    before = KeyedSequence(blocks, ["path"], ["_block"], chunk_rows=chunk_rows, hot=hot).with_running("_lines", "_before", exclusive=True).result()
+    files = delivered_files(blocks, first_file_id, n_blocks)
+    places = before.join(files.select("path", "file_id"), "path").select(
+        "path", "_block", "file_id", (F.coalesce("_before", F.lit(0)) - F.col("_first") + 1).alias("_shift")
     )
-    files = delivered_files(raw, first_file_id)
-    return numbered.join(files.select("path", "file_id"), "path").select(
-        (F.col("file_id") * LINES_PER_FILE_LIMIT + F.col("line_no")).alias("line_id"),
+    if n_blocks <= MAX_BROADCAST_CHUNKS:
+        places = F.broadcast(places)
+    line_no = F.col("_pos") + F.col("_shift")
+    return raw.join(places, ["path", "_block"]).select(
+        (F.col("file_id") * LINES_PER_FILE_LIMIT + line_no).alias("line_id"),
         "file_id",
-        F.col("line_no").cast("int").alias("line_no"),
+        line_no.cast("int").alias("line_no"),
         "line",
         "path",
         "modified_at",
@@ -65,12 +72,12 @@ def read_delivered_lines(spark: SparkSession, path: str,
     return number_lines(raw_text_lines(reader), chunk_rows=chunk_rows)
 
 
-def delivered_files(lines: DataFrame, first_file_id: int = 1) -> DataFrame:
+def delivered_files(lines: DataFrame, first_file_id: int = 1, rows: int | None = None) -> DataFrame:
     """One row per delivered file: file_id (from ``first_file_id``, in
     delivery order), path, modified_at.  The ranking runs over the files,
-    not the lines."""
+    not the lines.  ``rows``: at most so many files, if known."""
     files = lines.select("path", "modified_at").distinct()
-    ranked = rank_over_all(files, ["modified_at", "path"], "_rank")
+    ranked = rank_over_all(files, ["modified_at", "path"], "_rank", rows=rows)
     return ranked.withColumn("file_id", (F.col("_rank") + (first_file_id - 1)).cast("long")).select(
         "file_id", "path", "modified_at"
     )

@@ -86,3 +86,21 @@ def test_command_line_job(spark, scratch):
     assert got == [("speedfines.csv", "30,1,0,10,0,95")]
     with __import__("pytest").raises(Exception, match="malformed report line"):
         cli.main([folder, os.path.join(scratch, "out2"), "--strict", "--work", os.path.join(scratch, "work2")])
+
+
+def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark, scratch):
+    for name, count in (("a.csv", 900), ("b.csv", 3), ("c.csv", 500)):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.writelines(f"{name},{n}\n" for n in range(1, count + 1))
+    block = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(block)
+    spark.conf.set(block, "1000")
+    try:
+        lines = read_delivered_lines(spark, scratch)
+        # The lines are numbered in the tasks that read them: only blocks are put in order.
+        assert lines.rdd.getNumPartitions() > 10
+        rows = lines.collect()
+    finally:
+        spark.conf.set(block, before)
+    assert len(rows) == 1403 and all(r.line == f"{os.path.basename(r.path)},{r.line_no}" for r in rows)
+    assert {r.line_id for r in rows} == {r.file_id * 2**32 + r.line_no for r in rows} and len({r.file_id for r in rows}) == 3
