@@ -130,13 +130,13 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_stored_line_ids(spark: SparkSession, tables_dir: str, text: "TextLineStream",
                          typed: DataFrame) -> DataFrame:
-    """Map landed (file, line number) back to the stored line ids: the folder a
-    file landed in is named after its place in delivery order."""
+    """Map landed (file, line number) back to the stored line ids: a landed file's
+    name begins with its place in delivery order."""
     order = delivered_file_order(tables.report_files(spark, tables_dir)).select("file_id", "file_seq")
     stored = tables.report_lines(spark, tables_dir).join(order, "file_id").select(
         F.col("line_id").alias("stored_line_id"), "file_seq", "line_no"
     )
-    step = F.regexp_extract("path", r"/step=(\d+)/", 1).cast("int")
+    step = F.regexp_extract("path", r"/step=(\d+)-", 1).cast("int")
     landed = spark.read.parquet(text.lines_dir).select("line_id", step.alias("file_seq"), "line_no")
     ids = landed.join(stored, ["file_seq", "line_no"]).select("line_id", "stored_line_id")
     return typed.join(ids, "line_id").withColumn("line_id", F.col("stored_line_id")).drop(

@@ -107,10 +107,11 @@ def release(spark: SparkSession, staging: str, folder: str, steps: list[int],
     fs.mkdirs(landing)
     for step in steps:
         source = jvm.org.apache.hadoop.fs.Path(staging, f"_step={step}")
-        if modified_ms is not None and step in modified_ms:
-            for status in fs.listStatus(source):
+        # No folder for each step: streams list many folders with a Spark job, again and again.
+        for status in fs.listStatus(source):
+            if modified_ms is not None and step in modified_ms:
                 fs.setTimes(status.getPath(), int(modified_ms[step]), -1)
-        fs.rename(source, jvm.org.apache.hadoop.fs.Path(landing, f"step={step:09d}"))
+            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(landing, f"step={step:09d}-{status.getPath().getName()}"))
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
     fs.rename(landing, jvm.org.apache.hadoop.fs.Path(folder, f"from-{steps[0]:09d}"))
 

@@ -1,6 +1,7 @@
 """Stored deliveries are replayed in a few landings, in order and whole."""
 
 import datetime
+import os
 
 from roadwatch.streaming.replay import TextReplay
 
@@ -15,3 +16,13 @@ def test_many_files_land_together_and_whole(spark, scratch):
     for rows in seen:  # whole files, and none before an earlier one
         assert rows == sorted(f"{f},{n}" for f in range(1, len(rows) // 2 + 1) for n in (1, 2))
     assert len(seen[-1]) == 60
+
+
+def test_a_landing_of_many_files_is_one_folder(spark, scratch):
+    lines = spark.createDataFrame([(f, f, 1, str(f)) for f in range(1, 41)], "line_id long, file_id long, line_no int, line string")
+    files = spark.createDataFrame([(f, "same.csv", datetime.datetime(2026, 3, 1)) for f in range(1, 41)], "file_id long, path string, modified_at timestamp")
+    source = TextReplay(lines, files, scratch, landings=1)
+    source.run(lambda: None)
+    (landing,) = os.scandir(source.landing)
+    landed = [f for f in os.scandir(landing) if not f.name.startswith(".")]
+    assert len(landed) == 40 and all(f.is_file() for f in landed)
